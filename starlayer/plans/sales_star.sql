@@ -1,0 +1 @@
+SELECT * FROM sales_star
