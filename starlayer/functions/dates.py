@@ -14,13 +14,17 @@ def parse_compact_date(c: str | Column) -> Column:
     """``yyyyMMdd`` integer to a date.
 
     NULL when the value is NULL, at most 0, not exactly eight digits or not a
-    calendar day. Far-future but real days are kept.
+    calendar day. Far-future but real days are kept. Computed with integer
+    arithmetic and ``make_date`` rather than formatting and parsing text,
+    which is several times faster and stays in generated code.
     """
-    value = col_of(c)
-    text = value.cast("string")
-    return F.when(
-        (value > 0) & (F.length(text) == 8), F.try_to_date(text, "yyyyMMdd")
-    )
+    v = col_of(c)
+    year = (v / 10000).cast("int")
+    month = (v / 100).cast("int") % 100
+    day = v % 100
+    plausible = (v >= 10000101) & (v <= 99991231) & month.between(1, 12) & (day >= 1)
+    last_day = F.dayofmonth(F.last_day(F.when(plausible, F.make_date(year, month, F.lit(1)))))
+    return F.when(plausible & (day <= last_day), F.make_date(year, month, day))
 
 
 def null_after(c: str | Column, as_of: dt.date) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starlayer.plans import reports
+from starlayer.plans import quality, reports
 from starlayer.plans.warehouse import Warehouse
 
 
@@ -63,3 +63,117 @@ def sales_star(spark: SparkSession, source_dir: str) -> DataFrame:
 # reports
 def sales_by_country_category(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.sales_by_country_category(open_warehouse(spark, source_dir).sales_star)
+
+
+# bronze profiles
+def bronze_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.bronze_row_counts(open_warehouse(spark, source_dir))
+
+
+def bronze_conformance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.bronze_conformance(open_warehouse(spark, source_dir))
+
+
+# silver checks
+def key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.key_violations(open_warehouse(spark, source_dir))
+
+
+def whitespace_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.whitespace_violations(open_warehouse(spark, source_dir))
+
+
+def cost_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.cost_violations(open_warehouse(spark, source_dir))
+
+
+def date_order_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.date_order_violations(open_warehouse(spark, source_dir))
+
+
+def raw_date_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.raw_date_violations(open_warehouse(spark, source_dir))
+
+
+def measure_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.measure_violations(open_warehouse(spark, source_dir))
+
+
+def birthdate_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.birthdate_violations(open_warehouse(spark, source_dir))
+
+
+def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.orphan_references(open_warehouse(spark, source_dir))
+
+
+def silver_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.silver_quality_report(open_warehouse(spark, source_dir))
+
+
+# gold checks
+def join_fanout_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.join_fanout_keys(open_warehouse(spark, source_dir))
+
+
+def surrogate_key_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.surrogate_key_duplicates(open_warehouse(spark, source_dir))
+
+
+def star_integrity_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.star_integrity_violations(open_warehouse(spark, source_dir))
+
+
+def gold_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.gold_quality_report(open_warehouse(spark, source_dir))
+
+
+# profiles, audits and lookups
+def column_domains(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.column_domains(open_warehouse(spark, source_dir))
+
+
+def customer_gender_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.customer_gender_pairs(open_warehouse(spark, source_dir))
+
+
+def leftover_prefix_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.leftover_prefix_keys(open_warehouse(spark, source_dir))
+
+
+def code_mapping_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.code_mapping_audit(open_warehouse(spark, source_dir))
+
+
+def measure_repair_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.measure_repair_audit(open_warehouse(spark, source_dir))
+
+
+def superseded_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.superseded_customers(open_warehouse(spark, source_dir))
+
+
+def product_cost_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.product_cost_changes(open_warehouse(spark, source_dir))
+
+
+def customer_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Drill-down into every customer id that has more than one raw record."""
+    wh = open_warehouse(spark, source_dir)
+    return quality.customer_lookup(wh, quality.duplicated_customer_ids(wh))
+
+
+def sold_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.sold_products(open_warehouse(spark, source_dir))
+
+
+def unsold_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.unsold_products(open_warehouse(spark, source_dir))
+
+
+def orphan_sales_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.orphan_sales_customers(open_warehouse(spark, source_dir))
+
+
+def orphan_sales_customers_not_in(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.orphan_sales_customers(open_warehouse(spark, source_dir), null_aware=True)

@@ -26,20 +26,18 @@ def latest_per_key(
     last), remaining ties going to the smallest ``tiebreak`` values, NULLs
     first. Older rows never fill gaps of the winner.
 
-    Expressed as ``min(struct(rank fields, row))`` per key, so partial
-    aggregation collapses each key to one row per task before the shuffle and
-    a hot key costs no more than a cold one.
+    A first-row-per-key window: Spark plans it with a partial group limit
+    before the shuffle, so each task sends at most one row per key and a hot
+    key costs no more than a cold one.
     """
-    payload = [c for c in df.columns if c not in keys]
-    rank_fields = [
-        F.col(order_date).isNull().alias("_date_missing"),
-        (-F.unix_date(F.col(order_date))).alias("_date_desc"),
-        *[F.col(c).alias(f"_tb_{i}") for i, c in enumerate(tiebreak)],
-    ]
-    best = F.min(F.struct(*rank_fields, F.struct(*payload).alias("_row"))).alias("_best")
-    return df.groupBy(*keys).agg(best).select(
-        *keys, *[F.col(f"_best._row.{c}").alias(c) for c in payload]
-    ).select(*df.columns)
+    w = Window.partitionBy(*keys).orderBy(
+        F.col(order_date).desc_nulls_last(), *[F.col(c).asc_nulls_first() for c in tiebreak]
+    )
+    return (
+        df.withColumn("_latest_rank", F.row_number().over(w))
+        .where(F.col("_latest_rank") == 1)
+        .drop("_latest_rank")
+    )
 
 
 def superseded_rows(
@@ -61,11 +59,13 @@ def superseded_rows(
         *[F.col(c).asc_nulls_first() for c in tiebreak],
     ]
     numbered = surrogate_keys(df, order, "_pos")
-    first = numbered.groupBy(*keys).agg(F.min("_pos").alias("_first"))
-    cond = [numbered[k].eqNullSafe(first[k]) for k in keys]
+    first = numbered.groupBy(*[F.col(k).alias(f"_first_{k}") for k in keys]).agg(
+        F.min("_pos").alias("_first")
+    )
+    cond = [F.col(k).eqNullSafe(F.col(f"_first_{k}")) for k in keys]
     ranked = numbered.join(first, cond, "inner").select(
-        *[numbered[c] for c in df.columns],
-        (numbered["_pos"] - first["_first"] + 1).cast("int").alias(rank_name),
+        *df.columns,
+        (F.col("_pos") - F.col("_first") + 1).cast("int").alias(rank_name),
     )
     return ranked.where(F.col(rank_name) > 1)
 
