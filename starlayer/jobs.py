@@ -177,3 +177,95 @@ def orphan_sales_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def orphan_sales_customers_not_in(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.orphan_sales_customers(open_warehouse(spark, source_dir), null_aware=True)
+
+
+# sales reports
+def sales_rollup_country_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.sales_rollup_country_category(open_warehouse(spark, source_dir).sales_star)
+
+
+def category_share_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.category_share_by_country(open_warehouse(spark, source_dir).sales_star)
+
+
+def sales_by_category_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.sales_by_category_year(open_warehouse(spark, source_dir).sales_star)
+
+
+def product_line_yoy(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.product_line_yoy(open_warehouse(spark, source_dir).sales_star)
+
+
+def sales_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.sales_by_weekday(open_warehouse(spark, source_dir).fact_sales)
+
+
+def sales_by_gender_marital(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.sales_by_gender_marital(open_warehouse(spark, source_dir).analysis_star)
+
+
+def sales_by_age_band(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = open_warehouse(spark, source_dir)
+    return reports.sales_by_age_band(wh.analysis_star, wh.as_of)
+
+
+def sales_monthly_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.sales_monthly_report(open_warehouse(spark, source_dir).fact_sales)
+
+
+def ship_delay_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.ship_delay_by_month(open_warehouse(spark, source_dir).fact_sales)
+
+
+def late_shipments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.late_shipments(open_warehouse(spark, source_dir).fact_sales)
+
+
+def order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.order_totals(open_warehouse(spark, source_dir).fact_sales)
+
+
+def basket_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.basket_size_distribution(reports.order_totals(open_warehouse(spark, source_dir).fact_sales))
+
+
+def customer_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = open_warehouse(spark, source_dir)
+    return reports.customer_report(wh.analysis_star, wh.as_of)
+
+
+def product_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.product_report(open_warehouse(spark, source_dir).analysis_star)
+
+
+def top_products_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.top_products_per_category(product_report(spark, source_dir))
+
+
+def top_customers_per_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.top_customers_per_country(customer_report(spark, source_dir))
+
+
+def repeat_purchase_rate_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.repeat_purchase_rate_by_country(customer_report(spark, source_dir))
+
+
+def customer_pareto_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.customer_pareto_share(customer_report(spark, source_dir))
+
+
+def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.customer_rfm_scores(customer_report(spark, source_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.customer_cohort_retention(open_warehouse(spark, source_dir).fact_sales)
+
+
+def new_vs_returning_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.new_vs_returning_monthly(open_warehouse(spark, source_dir).fact_sales)
+
+
+def sales_by_product_version(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = open_warehouse(spark, source_dir)
+    return reports.sales_by_product_version(wh.silver_sales, wh.silver_products)

@@ -108,3 +108,21 @@ def surrogate_keys(
     offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), pid + 1)
     position = F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), 33)
     return ranged.select((offset + position + 1).alias(name), *df.columns)
+
+
+def quantile_groups(df: DataFrame, order: Sequence[Column], groups: int, name: str) -> DataFrame:
+    """Splits rows, in ``order``, into ``groups`` groups numbered 1..groups
+    whose sizes differ by at most one, larger groups first (SQL ``NTILE``).
+
+    Positions come from :func:`surrogate_keys`, so no single task sees the
+    whole table.
+    """
+    numbered = surrogate_keys(df, order, "_pos")
+    total = numbered.count()
+    size, extra = divmod(total, groups)
+    pos = F.col("_pos")
+    big = extra * (size + 1)
+    group = F.when(pos <= big, F.floor((pos - 1) / (size + 1)) + 1)
+    if size > 0:
+        group = group.otherwise(F.floor((pos - big - 1) / size) + extra + 1)
+    return numbered.withColumn(name, group.cast("int")).drop("_pos")

@@ -186,3 +186,30 @@ def sales_star(star: DataFrame) -> DataFrame:
         "product_line",
         "cost",
     )
+
+
+def analysis_star(star: DataFrame) -> DataFrame:
+    """All fact columns with every customer and product attribute the reports
+    group by; one row per fact row."""
+    return star.select(
+        F.col("sls_ord_num").alias("order_number"),
+        "product_key",
+        "customer_key",
+        F.col("sls_order_dt").alias("order_date"),
+        F.col("sls_ship_dt").alias("shipping_date"),
+        F.col("sls_due_dt").alias("due_date"),
+        F.col("sls_sales").alias("sales_amount"),
+        F.col("sls_quantity").alias("quantity"),
+        F.col("sls_price").alias("price"),
+        "customer_number",
+        "country",
+        "gender",
+        "marital_status",
+        "birthdate",
+        F.col("_p_number").alias("product_number"),
+        "product_name",
+        "category",
+        "subcategory",
+        "product_line",
+        "cost",
+    )

@@ -104,6 +104,11 @@ class Warehouse:
     def sales_star(self) -> DataFrame:
         return gold.sales_star(self.star)
 
+    @cached_property
+    def analysis_star(self) -> DataFrame:
+        """Fact rows with every customer and product attribute, for reports."""
+        return gold.analysis_star(self.star)
+
     def gold_tables(self) -> dict[str, DataFrame]:
         return {
             "dim_customers": self.dim_customers,
