@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starlayer.plans import quality, reports
+from starlayer.plans import estimates, mining, quality, reports
 from starlayer.plans.warehouse import Warehouse
 
 
@@ -269,3 +269,33 @@ def new_vs_returning_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
 def sales_by_product_version(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = open_warehouse(spark, source_dir)
     return reports.sales_by_product_version(wh.silver_sales, wh.silver_products)
+
+
+# estimates
+def approx_distinct_customers_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return estimates.approx_distinct_customers_monthly(open_warehouse(spark, source_dir).silver_sales)
+
+
+def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return estimates.approx_order_value_quantiles(open_warehouse(spark, source_dir).analysis_star)
+
+
+def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return estimates.approx_top_products(open_warehouse(spark, source_dir).raw.crm_sales_details)
+
+
+def approx_ship_delay_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return estimates.approx_ship_delay_percentiles(open_warehouse(spark, source_dir).fact_sales)
+
+
+def sampled_sales_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return estimates.sampled_sales_by_category(open_warehouse(spark, source_dir).sales_star)
+
+
+# basket analysis
+def product_pairs_in_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return mining.product_pairs_in_orders(open_warehouse(spark, source_dir).fact_sales)
+
+
+def product_association_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    return mining.product_association_rules(open_warehouse(spark, source_dir).fact_sales)
