@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starlayer.plans import estimates, mining, quality, reports
 from starlayer.plans.warehouse import Warehouse
+from starlayer.sources import delivery
+from starlayer.sources.raw import read_table
 
 
 def open_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
@@ -299,3 +301,20 @@ def product_pairs_in_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def product_association_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     return mining.product_association_rules(open_warehouse(spark, source_dir).fact_sales)
+
+
+# deliveries of CSV text
+def _parsed_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
+    return delivery.parse_lines(read_table(spark, source_dir, "extract_lines"))
+
+
+def extract_sales_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    return delivery.typed_rows(_parsed_delivery(spark, source_dir), "sales")
+
+
+def extract_customer_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    return delivery.typed_rows(_parsed_delivery(spark, source_dir), "customers")
+
+
+def extract_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    return delivery.quarantine(_parsed_delivery(spark, source_dir))
