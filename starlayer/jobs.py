@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starlayer.plans import estimates, mining, quality, reports
+from starlayer.plans import estimates, loads, mining, quality, reports
 from starlayer.plans.warehouse import Warehouse
 from starlayer.sources import delivery
-from starlayer.sources.raw import read_table
+from starlayer.sources.catalog import TableStore
+from starlayer.sources.raw import RawTables, read_table
 
 
 def open_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
@@ -318,3 +319,52 @@ def extract_customer_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def extract_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     return delivery.quarantine(_parsed_delivery(spark, source_dir))
+
+
+# loads into the session catalog
+def _store(spark: SparkSession, source_dir: str) -> TableStore:
+    return TableStore.for_source(spark, source_dir)
+
+
+def _raw(spark: SparkSession, source_dir: str) -> RawTables:
+    return RawTables.from_folder(spark, source_dir)
+
+
+def bronze_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = loads.LoadRun(_store(spark, source_dir))
+    return spark.createDataFrame(loads.bronze_load(run, _raw(spark, source_dir)), loads.RESULT_SCHEMA)
+
+
+def silver_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = loads.LoadRun(_store(spark, source_dir))
+    loads.bronze_load(run, _raw(spark, source_dir))
+    return spark.createDataFrame(loads.silver_load(run), loads.RESULT_SCHEMA)
+
+
+def gold_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = loads.LoadRun(_store(spark, source_dir))
+    loads.bronze_load(run, _raw(spark, source_dir))
+    loads.silver_load(run)
+    return spark.createDataFrame(loads.gold_build(run), loads.RESULT_SCHEMA)
+
+
+def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = loads.LoadRun(_store(spark, source_dir))
+    rows = loads.warehouse_refresh(run, _raw(spark, source_dir))
+    return spark.createDataFrame(rows, "layer string, table_name string, rows_written bigint")
+
+
+def load_audit_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    store = _store(spark, source_dir)
+    loads.warehouse_refresh(loads.LoadRun(store), _raw(spark, source_dir))
+    return loads.load_audit_log(store)
+
+
+def sales_delivery_append(spark: SparkSession, source_dir: str) -> DataFrame:
+    lines = read_table(spark, source_dir, "extract_lines")
+    return loads.sales_delivery_append(_store(spark, source_dir), _raw(spark, source_dir), lines)
+
+
+def customer_delivery_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    lines = read_table(spark, source_dir, "extract_lines")
+    return loads.customer_delivery_upsert(_store(spark, source_dir), _raw(spark, source_dir), lines)
