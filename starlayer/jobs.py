@@ -15,6 +15,8 @@ from starlayer.plans.warehouse import Warehouse
 from starlayer.sources import delivery
 from starlayer.sources.catalog import TableStore
 from starlayer.sources.raw import RawTables, read_table
+from starlayer.streaming import jobs as streams
+from starlayer.streaming.sinks import StreamPaths, table_path
 
 
 def open_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
@@ -368,3 +370,46 @@ def sales_delivery_append(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_delivery_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     lines = read_table(spark, source_dir, "extract_lines")
     return loads.customer_delivery_upsert(_store(spark, source_dir), _raw(spark, source_dir), lines)
+
+
+# streaming: each run streams the folder's table in a fresh checkpoint
+def streaming_silver_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    paths = StreamPaths.fresh(spark, "silver-sales")
+    streams.silver_sales_stream(spark, table_path(source_dir, "crm_sales_details"), paths)
+    return streams.silver_sales_result(spark, paths)
+
+
+def streaming_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    paths = StreamPaths.fresh(spark, "monthly-sales")
+    streams.monthly_sales_stream(spark, table_path(source_dir, "crm_sales_details"), paths)
+    return streams.monthly_sales_result(spark, paths)
+
+
+def streaming_sales_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    paths = StreamPaths.fresh(spark, "sales-dedup")
+    streams.sales_dedup_stream(spark, table_path(source_dir, "crm_sales_details"), paths)
+    return streams.sales_dedup_result(spark, paths)
+
+
+def streaming_customer_latest(spark: SparkSession, source_dir: str) -> DataFrame:
+    paths = StreamPaths.fresh(spark, "customer-latest")
+    streams.customer_latest_stream(spark, table_path(source_dir, "crm_cust_info"), paths)
+    return streams.customer_latest_result(spark, paths)
+
+
+def streaming_orphan_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    paths = StreamPaths.fresh(spark, "orphan-sales")
+    streams.orphan_sales_stream(
+        spark,
+        table_path(source_dir, "crm_sales_details"),
+        read_table(spark, source_dir, "crm_prd_info"),
+        read_table(spark, source_dir, "crm_cust_info"),
+        paths,
+    )
+    return streams.orphan_sales_result(spark, paths)
+
+
+def streaming_delivery_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    paths = StreamPaths.fresh(spark, "delivery-ingest")
+    streams.delivery_ingest_stream(spark, table_path(source_dir, "extract_lines"), paths)
+    return streams.delivery_ingest_result(spark, paths)
