@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starlayer.plans import estimates, loads, mining, quality, reports
+from starlayer.plans import estimates, identity, loads, mining, quality, reports, segments
 from starlayer.plans.warehouse import Warehouse
 from starlayer.sources import delivery
 from starlayer.sources.catalog import TableStore
@@ -413,3 +413,16 @@ def streaming_delivery_ingest(spark: SparkSession, source_dir: str) -> DataFrame
     paths = StreamPaths.fresh(spark, "delivery-ingest")
     streams.delivery_ingest_stream(spark, table_path(source_dir, "extract_lines"), paths)
     return streams.delivery_ingest_result(spark, paths)
+
+
+# customer identity
+def customer_identity_links(spark: SparkSession, source_dir: str) -> DataFrame:
+    return identity.customer_identity_links(_raw(spark, source_dir))
+
+
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return segments.customer_segments(customer_report(spark, source_dir))[0]
+
+
+def monthly_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return segments.monthly_sales_forecast(open_warehouse(spark, source_dir).sales_star)
