@@ -67,7 +67,7 @@ def sales_star(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # reports
 def sales_by_country_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.sales_by_country_category(open_warehouse(spark, source_dir).sales_star)
+    return reports.sales_by_country_category(open_warehouse(spark, source_dir).attribute_star)
 
 
 # bronze profiles
@@ -186,23 +186,23 @@ def orphan_sales_customers_not_in(spark: SparkSession, source_dir: str) -> DataF
 
 # sales reports
 def sales_rollup_country_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.sales_rollup_country_category(open_warehouse(spark, source_dir).sales_star)
+    return reports.sales_rollup_country_category(open_warehouse(spark, source_dir).attribute_star)
 
 
 def category_share_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.category_share_by_country(open_warehouse(spark, source_dir).sales_star)
+    return reports.category_share_by_country(open_warehouse(spark, source_dir).attribute_star)
 
 
 def sales_by_category_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.sales_by_category_year(open_warehouse(spark, source_dir).sales_star)
+    return reports.sales_by_category_year(open_warehouse(spark, source_dir).attribute_star)
 
 
 def product_line_yoy(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.product_line_yoy(open_warehouse(spark, source_dir).sales_star)
+    return reports.product_line_yoy(open_warehouse(spark, source_dir).attribute_star)
 
 
 def sales_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.sales_by_weekday(open_warehouse(spark, source_dir).fact_sales)
+    return reports.sales_by_weekday(open_warehouse(spark, source_dir).attribute_star)
 
 
 def sales_by_gender_marital(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -219,7 +219,7 @@ def sales_monthly_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ship_delay_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.ship_delay_by_month(open_warehouse(spark, source_dir).fact_sales)
+    return reports.ship_delay_by_month(open_warehouse(spark, source_dir).attribute_star)
 
 
 def late_shipments(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -290,11 +290,11 @@ def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_ship_delay_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return estimates.approx_ship_delay_percentiles(open_warehouse(spark, source_dir).fact_sales)
+    return estimates.approx_ship_delay_percentiles(open_warehouse(spark, source_dir).attribute_star)
 
 
 def sampled_sales_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    return estimates.sampled_sales_by_category(open_warehouse(spark, source_dir).sales_star)
+    return estimates.sampled_sales_by_category(open_warehouse(spark, source_dir).attribute_star)
 
 
 # basket analysis
@@ -425,4 +425,4 @@ def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def monthly_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
-    return segments.monthly_sales_forecast(open_warehouse(spark, source_dir).sales_star)
+    return segments.monthly_sales_forecast(open_warehouse(spark, source_dir).attribute_star)

@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 
 from starlayer.session import checkpoint_dir
 
-# Target rows per range bucket when numbering; a bucket is one sorted task.
-ROWS_PER_BUCKET = 1_000_000
-
 
 def latest_per_key(
     df: DataFrame, keys: Sequence[str], order_date: str, tiebreak: Sequence[str]
@@ -79,30 +76,24 @@ def derive_end_dates(
     return df.withColumn(end, F.date_sub(F.lead(F.col(start)).over(w), 1))
 
 
-def surrogate_keys(
-    df: DataFrame, order: Sequence[Column], name: str, rows_per_bucket: int = ROWS_PER_BUCKET
-) -> DataFrame:
+def surrogate_keys(df: DataFrame, order: Sequence[Column], name: str, buckets: int | None = None) -> DataFrame:
     """Numbers all rows 1..N without gaps in the global ``order``.
 
     ``order`` must be a total order up to exact repeats. The rows are range
-    partitioned on the whole sort key into buckets of about
-    ``rows_per_bucket`` rows, sorted within each bucket and checkpointed, which
-    freezes bucket contents and order. Each row's number is its bucket's
-    offset (a prefix sum over the per-bucket counts, one small value per
-    bucket) plus its position in the bucket. No step gathers the table into a
-    single task.
+    partitioned on the whole sort key, so a hot leading value is split across
+    buckets; with ``buckets`` unset, adaptive execution sizes the buckets by
+    bytes. Each bucket is sorted and the result checkpointed, which freezes
+    bucket contents and order. A row's number is its bucket's offset (a
+    prefix sum over one count per bucket) plus its position in the bucket.
+    No step gathers the table into a single task.
     """
-    spark = df.sparkSession
-    checkpoint_dir(spark)
-    total = df.count()
-    buckets = max(1, -(-total // rows_per_bucket))
-    ranged = (
-        df.repartitionByRange(buckets, *order).sortWithinPartitions(*order).checkpoint(eager=True)
-    )
+    checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(buckets, *order) if buckets else df.repartitionByRange(*order)
+    ranged = ranged.sortWithinPartitions(*order).checkpoint(eager=True)
     pid = F.spark_partition_id()
     sizes = dict(ranged.groupBy(pid.alias("p")).count().collect())
     offsets, running = [], 0
-    for p in range(buckets):
+    for p in range(ranged.rdd.getNumPartitions()):
         offsets.append(running)
         running += sizes.get(p, 0)
     offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), pid + 1)

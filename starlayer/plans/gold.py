@@ -116,7 +116,7 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     return surrogate_keys(rows, order, "product_key").select("product_key", *PRODUCT_COLUMNS)
 
 
-def star_rows(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+def star_rows(sales: DataFrame, products: DataFrame, customers: DataFrame, with_keys: bool = True) -> DataFrame:
     """Every clean sales line with both surrogate keys and the attributes of
     the matched dimension rows.
 
@@ -125,11 +125,14 @@ def star_rows(sales: DataFrame, products: DataFrame, customers: DataFrame) -> Da
     customer dimension grows with the data and takes a shuffle join, where
     adaptive execution splits partitions of customers with outsized sales.
     Carrying the attributes here means the star needs no second join on the
-    surrogate keys, which are unique per dimension row.
+    surrogate keys, which are unique per dimension row. Without keys, the
+    unnumbered dimension rows serve: numbering changes no attribute.
     """
+    product_key = [F.col("product_key")] if with_keys else [F.lit(None).cast("bigint").alias("product_key")]
+    customer_key = [F.col("customer_key")] if with_keys else [F.lit(None).cast("bigint").alias("customer_key")]
     p = broadcast_if_small(
         products.select(
-            "product_key",
+            *product_key,
             F.col("product_number").alias("_p_number"),
             "product_name",
             "category",
@@ -139,7 +142,7 @@ def star_rows(sales: DataFrame, products: DataFrame, customers: DataFrame) -> Da
         )
     )
     c = customers.select(
-        "customer_key",
+        *customer_key,
         F.col("customer_id").alias("_c_id"),
         "customer_number",
         "country",

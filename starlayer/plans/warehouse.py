@@ -96,6 +96,15 @@ class Warehouse:
     def star(self) -> DataFrame:
         return gold.star_rows(self.silver_sales, self.dim_products, self.dim_customers)
 
+    @cached_property
+    def attribute_star(self) -> DataFrame:
+        """The analysis star without surrogate keys (NULL key columns), built
+        from unnumbered dimension rows; for reports that group only by
+        attributes, so they skip numbering the dimensions."""
+        products = gold.product_rows(self.silver_products, self.silver_categories)
+        customers = self.customer_rows.select(*gold.CUSTOMER_COLUMNS)
+        return gold.analysis_star(gold.star_rows(self.silver_sales, products, customers, with_keys=False))
+
     @cached_property
     def fact_sales(self) -> DataFrame:
         return gold.fact_sales(self.star)

@@ -10,6 +10,17 @@ from pyspark.sql import types as T
 
 from starlayer.schemas import BRONZE
 
+# Tables of delivered text, read with their declared schema as well.
+DELIVERY_SCHEMAS = {
+    "extract_lines": T.StructType(
+        [
+            T.StructField("file_name", T.StringType()),
+            T.StructField("line_no", T.LongType()),
+            T.StructField("line", T.StringType()),
+        ]
+    )
+}
+
 
 def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Selects the declared columns by name, in declared order and types."""
@@ -19,8 +30,12 @@ def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One raw table stored as ``<folder>/<name>.parquet``, conformed to its
     bronze schema when it has one."""
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    return conform_schema(df, BRONZE[name]) if name in BRONZE else df
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    schema = BRONZE.get(name) or DELIVERY_SCHEMAS.get(name)
+    if schema is None:
+        return spark.read.parquet(path)
+    # The declared schema spares a footer-reading pass over the files.
+    return conform_schema(spark.read.schema(schema).parquet(path), schema)
 
 
 @dataclass(frozen=True)

@@ -26,7 +26,7 @@ def test_latest_customer_limits_before_shuffle(spark, small_dir):
 
 def test_numbering_never_uses_single_partition(spark):
     df = spark.range(5000).select((F.col("id") % 97).alias("k"), "id")
-    numbered = surrogate_keys(df, [F.col("k").asc(), F.col("id").asc()], "n", rows_per_bucket=1000)
+    numbered = surrogate_keys(df, [F.col("k").asc(), F.col("id").asc()], "n", buckets=5)
     assert "SinglePartition" not in _plan(numbered)
     assert numbered.rdd.getNumPartitions() == 5
     assert sorted(r[0] for r in numbered.select("n").collect()) == list(range(1, 5001))

@@ -122,10 +122,10 @@ def test_gender_resolution_and_missing_location(spark):
     assert out == {1: ("Male", "n/a"), 2: ("Female", None), 3: ("n/a", None), 4: ("n/a", None)}
 
 
-@pytest.mark.parametrize("rows_per_bucket", [1, 2, 1000])
-def test_surrogate_keys_gap_free_in_order(spark, rows_per_bucket):
+@pytest.mark.parametrize("buckets", [None, 1, 4])
+def test_surrogate_keys_gap_free_in_order(spark, buckets):
     df = spark.createDataFrame([(30,), (10,), (20,), (10,), (None,), (40,)], "id int")
-    out = keys.surrogate_keys(df, [F.col("id").asc_nulls_first()], "k", rows_per_bucket=rows_per_bucket).collect()
+    out = keys.surrogate_keys(df, [F.col("id").asc_nulls_first()], "k", buckets=buckets).collect()
     ordered = sorted(out, key=lambda r: r["k"])
     assert [r["k"] for r in ordered] == [1, 2, 3, 4, 5, 6]
     assert [r["id"] for r in ordered] == [None, 10, 10, 20, 30, 40]
