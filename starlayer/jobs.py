@@ -426,3 +426,7 @@ def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def monthly_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return segments.monthly_sales_forecast(open_warehouse(spark, source_dir).attribute_star)
+
+
+def customer_duplicate_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return identity.customer_duplicate_candidates(open_warehouse(spark, source_dir).customer_rows)

@@ -55,3 +55,55 @@ def customer_identity_links(raw: RawTables) -> DataFrame:
     return comp.join(sizes, "component").select(
         F.col("node").alias("customer_number"), F.col("component").alias("group_id"), "group_size"
     )
+
+
+def customer_duplicate_candidates(customer_rows: DataFrame) -> DataFrame:
+    """Customer records that likely denote one person under different
+    customer numbers.
+
+    Records are clustered by birth date and the Soundex codes of first and
+    last name, a phonetic match that tolerates spelling variants. A cluster
+    is a candidate when it holds more than one customer number. Each record
+    of such a cluster is reported with the cluster's smallest number
+    (``cluster_id``), its count of numbers and countries, the similarity of
+    the record's name to the cluster's first name in order (1 minus the
+    edit distance over the longer length) and whether its country equals
+    the cluster's. Clusters are aggregates, so no cluster is expanded into
+    its pairs and a large cluster costs no more than a small one.
+    """
+    full_name = F.concat_ws(" ", F.lower(F.trim("first_name")), F.lower(F.trim("last_name")))
+    recs = customer_rows.where(
+        F.col("birthdate").isNotNull() & F.col("first_name").isNotNull() & F.col("last_name").isNotNull()
+    ).select(
+        "customer_number",
+        "first_name",
+        "last_name",
+        "birthdate",
+        "country",
+        full_name.alias("_name"),
+        F.soundex(F.trim("first_name")).alias("_sx_first"),
+        F.soundex(F.trim("last_name")).alias("_sx_last"),
+    ).where((F.col("_sx_first") != "") & (F.col("_sx_last") != ""))
+    key = ["birthdate", "_sx_first", "_sx_last"]
+    clusters = recs.groupBy(*key).agg(
+        F.count_distinct("customer_number").alias("cluster_numbers"),
+        F.count_distinct("country").alias("cluster_countries"),
+        F.min(F.struct("customer_number", "_name", "country")).alias("_rep"),
+    ).where(F.col("cluster_numbers") > 1)
+    joined = recs.join(clusters, key)
+    longest = F.greatest(F.length("_name"), F.length("_rep._name"))
+    similarity = F.when(longest == 0, F.lit(1.0)).otherwise(
+        1 - F.levenshtein("_name", F.col("_rep._name")) / longest
+    )
+    return joined.select(
+        F.col("_rep.customer_number").alias("cluster_id"),
+        "customer_number",
+        "first_name",
+        "last_name",
+        "birthdate",
+        "country",
+        "cluster_numbers",
+        "cluster_countries",
+        similarity.cast("double").alias("name_similarity"),
+        F.coalesce(F.col("country") == F.col("_rep.country"), F.lit(False)).alias("same_country"),
+    )

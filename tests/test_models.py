@@ -79,3 +79,50 @@ def test_forecast_covers_every_category(spark, small_dir):
     counts = {r["category"]: r["count"] for r in out.groupBy("category").count().collect()}
     assert set(counts) == cats and all(v == 12 for v in counts.values())
     assert out.where(F.col("forecast_sales") < 0).count() == 0
+
+
+def test_duplicate_candidates_match_grouping(spark, small_dir):
+    from collections import defaultdict
+
+    wh = Warehouse.from_folder(spark, small_dir)
+    rows = (
+        wh.customer_rows.where("birthdate IS NOT NULL AND first_name IS NOT NULL AND last_name IS NOT NULL")
+        .select(
+            "customer_number", "birthdate", "country",
+            F.soundex(F.trim("first_name")).alias("sf"), F.soundex(F.trim("last_name")).alias("sl"),
+        )
+        .collect()
+    )
+    clusters = defaultdict(list)
+    for r in rows:
+        if r["sf"] and r["sl"]:
+            clusters[(r["birthdate"], r["sf"], r["sl"])].append(r)
+    want = {}
+    for members in clusters.values():
+        numbers = {m["customer_number"] for m in members}
+        if len(numbers) > 1:
+            for m in members:
+                want.setdefault(m["customer_number"], min(numbers))
+    got = jobs.customer_duplicate_candidates(spark, small_dir).collect()
+    assert {(r["customer_number"], r["cluster_id"]) for r in got} == set(want.items())
+    assert all(0.0 <= r["name_similarity"] <= 1.0 and r["cluster_numbers"] > 1 for r in got)
+
+
+def test_duplicate_candidates_on_made_up_people(spark):
+    # Made-up customer records for the test: two spellings of one person.
+    rows = [
+        (1, "AW1", "Jon", "Smith", "US", "Single", "Male", dt.date(1980, 5, 1), dt.date(2020, 1, 1)),
+        (2, "AW2", "John", "Smyth", "US", "Single", "Male", dt.date(1980, 5, 1), dt.date(2021, 1, 1)),
+        (3, "AW3", "Ann", "Lee", "DE", "Single", "Female", dt.date(1980, 5, 1), dt.date(2021, 1, 1)),
+    ]
+    df = spark.createDataFrame(
+        rows,
+        "customer_id bigint, customer_number string, first_name string, last_name string, country string, "
+        "marital_status string, gender string, birthdate date, create_date date",
+    )
+    from starlayer.plans.identity import customer_duplicate_candidates
+
+    got = {r["customer_number"]: r for r in customer_duplicate_candidates(df).collect()}
+    assert set(got) == {"AW1", "AW2"}
+    assert got["AW2"]["cluster_id"] == "AW1" and got["AW2"]["same_country"]
+    assert math.isclose(got["AW2"]["name_similarity"], 1 - 2 / 10)
