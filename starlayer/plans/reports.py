@@ -215,9 +215,9 @@ def basket_size_distribution(orders: DataFrame) -> DataFrame:
 def customer_report(star: DataFrame, as_of: dt.date) -> DataFrame:
     """Behaviour per customer key. Customer attributes are carried by the star
     and depend on the key alone, so no join back to the dimension is needed."""
-    per = star.groupBy("customer_key").agg(
-        F.max("customer_number").alias("customer_number"),
-        F.max("country").alias("country"),
+    # Number and country depend on the key alone: as grouping keys they add
+    # no groups and keep the aggregation hash-based.
+    per = star.groupBy("customer_key", "customer_number", "country").agg(
         F.count_distinct("order_number").alias("orders"),
         _sum("sales_amount").alias("total_sales"),
         _sum("quantity").alias("total_quantity"),
@@ -235,9 +235,7 @@ def product_report(star: DataFrame) -> DataFrame:
     """Performance per product key, with margin at current cost and rank by
     sales within the category (ties share a rank, the next rank skips)."""
     line_cost = F.col("quantity").cast("bigint") * F.col("cost").cast("bigint")
-    per = star.groupBy("product_key").agg(
-        F.max("product_name").alias("product_name"),
-        F.max("category").alias("category"),
+    per = star.groupBy("product_key", "product_name", "category").agg(
         _sum("sales_amount").alias("total_sales"),
         _sum("quantity").alias("total_quantity"),
         F.count_distinct("customer_key").alias("customers"),
