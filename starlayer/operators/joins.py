@@ -60,3 +60,30 @@ def unmatched_rows(
     if right.where(F.col("_k").isNull()).limit(1).count() > 0:
         return df.limit(0)
     return df.where(left.isNotNull()).join(right, left == F.col("_k"), "left_anti")
+
+
+def lookup_surrogate_keys(
+    fact: DataFrame, lookups: Sequence[tuple[DataFrame, str, str, str]]
+) -> DataFrame:
+    """Swaps business keys for surrogate keys.
+
+    Each lookup is ``(dimension, fact column, dimension business key,
+    surrogate key)``: a left join on the business key adds the surrogate key
+    and drops the fact's business-key column. Unmatched rows keep a NULL key;
+    a business key held by k dimension rows yields k rows.
+    """
+    out = fact
+    for dim, fact_col, dim_key, surrogate in lookups:
+        side = dim.select(F.col(dim_key).alias("_bk"), surrogate)
+        out = out.join(side, out[fact_col] == side["_bk"], "left").drop("_bk", fact_col)
+    return out
+
+
+def star_join(fact: DataFrame, dims: Sequence[tuple[DataFrame, str, Sequence[str]]]) -> DataFrame:
+    """Widens a fact with dimension attributes: for each ``(dimension,
+    surrogate key, attribute columns)`` a left join on the key."""
+    out = fact
+    for dim, key, attrs in dims:
+        side = dim.select(F.col(key).alias("_sk"), *attrs)
+        out = out.join(side, out[key] == side["_sk"], "left").drop("_sk")
+    return out

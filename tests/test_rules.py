@@ -154,3 +154,32 @@ def test_trim_and_filters(spark):
     assert cleanse.match_key_pattern(df, "s", "NAS%").count() == 1
     assert cleanse.drop_null_keys(df, ["n"]).count() == 1
     assert cleanse.lookup_rows(df, "n", [1]).count() == 1
+
+
+def test_two_step_star_equals_one_pass_star(spark, small_dir):
+    from starlayer.plans.warehouse import Warehouse
+    from tests.compare import normalized
+
+    wh = Warehouse.from_folder(spark, small_dir)
+    sales = wh.silver_sales.drop("dwh_create_date")
+    fact = joins.lookup_surrogate_keys(
+        sales,
+        [
+            (wh.dim_products, "sls_prd_key", "product_number", "product_key"),
+            (wh.dim_customers, "sls_cust_id", "customer_id", "customer_key"),
+        ],
+    )
+    star = joins.star_join(
+        fact,
+        [
+            (wh.dim_customers, "customer_key", ["customer_number", "country", "gender"]),
+            (wh.dim_products, "product_key", ["product_number", "product_name", "category", "subcategory", "product_line", "cost"]),
+        ],
+    )
+    cols = wh.sales_star.columns
+    renamed = star.select(
+        F.col("sls_ord_num").alias("order_number"), "product_key", "customer_key",
+        F.col("sls_order_dt").alias("order_date"), F.col("sls_sales").alias("sales_amount"),
+        F.col("sls_quantity").alias("quantity"), F.col("sls_price").alias("price"), *cols[7:],
+    )
+    assert normalized([tuple(r) for r in renamed.collect()]) == normalized([tuple(r) for r in wh.sales_star.collect()])
