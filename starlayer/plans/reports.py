@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from starlayer.functions import age_in_years, month_start
 from starlayer.operators.keys import quantile_groups, surrogate_keys
+from starlayer.session import checkpoint_dir
 
 # Age bands of the age report: (label, lowest age, highest age).
 AGE_BANDS = [
@@ -315,6 +316,9 @@ def customer_rfm_scores(customers: DataFrame) -> DataFrame:
     known = customers.where(F.col("customer_key").isNotNull() & F.col("last_order").isNotNull()).select(
         "customer_key", "days_since_last", "orders", "total_sales"
     )
+    # Three orderings read the same customers: materialise them once.
+    checkpoint_dir(customers.sparkSession)
+    known = known.checkpoint(eager=True)
     key = F.col("customer_key").asc()
     r = quantile_groups(known, [F.col("days_since_last").asc_nulls_last(), key], 5, "_g").select(
         "customer_key", (6 - F.col("_g")).alias("r_score")
