@@ -236,7 +236,7 @@ def basket_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_report(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = open_warehouse(spark, source_dir)
-    return reports.customer_report(wh.analysis_star, wh.as_of)
+    return reports.customer_report_from_lines(wh.product_lines, wh.dim_customers, wh.as_of)
 
 
 def product_report(spark: SparkSession, source_dir: str) -> DataFrame:

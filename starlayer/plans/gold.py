@@ -130,17 +130,7 @@ def star_rows(sales: DataFrame, products: DataFrame, customers: DataFrame, with_
     """
     product_key = [F.col("product_key")] if with_keys else [F.lit(None).cast("bigint").alias("product_key")]
     customer_key = [F.col("customer_key")] if with_keys else [F.lit(None).cast("bigint").alias("customer_key")]
-    p = broadcast_if_small(
-        products.select(
-            *product_key,
-            F.col("product_number").alias("_p_number"),
-            "product_name",
-            "category",
-            "subcategory",
-            "product_line",
-            "cost",
-        )
-    )
+    p = _product_side(products, product_key)
     c = customers.select(
         *customer_key,
         F.col("customer_id").alias("_c_id"),
@@ -155,6 +145,28 @@ def star_rows(sales: DataFrame, products: DataFrame, customers: DataFrame, with_
     )
 
 
+def product_lines(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Clean sales lines joined to the product dimension only (a line
+    matching k products appears k times, as in the fact), before any
+    customer join; broadcast, so no shuffle."""
+    p = _product_side(products, [F.col("product_key")])
+    return sales.join(p, sales["sls_prd_key"] == p["_p_number"], "left")
+
+
+def _product_side(products: DataFrame, product_key) -> DataFrame:
+    return broadcast_if_small(
+        products.select(
+            *product_key,
+            F.col("product_number").alias("_p_number"),
+            "product_name",
+            "category",
+            "subcategory",
+            "product_line",
+            "cost",
+        )
+    )
+
+
 def fact_sales(star: DataFrame) -> DataFrame:
     return star.select(
         F.col("sls_ord_num").alias("order_number"),

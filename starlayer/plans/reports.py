@@ -232,6 +232,56 @@ def customer_report(star: DataFrame, as_of: dt.date) -> DataFrame:
     )
 
 
+def customer_report_from_lines(lines: DataFrame, customers: DataFrame, as_of: dt.date) -> DataFrame:
+    """The customer report computed before the customer join.
+
+    ``lines`` are the fact's lines before the customer join (clean sales
+    lines after the product join). They are aggregated per customer id,
+    combining map-side, so only one row per id and task reaches the
+    shuffle instead of every line. Each dimension row then takes its id's
+    totals, which is what the fact's lines of that key add up to. Lines of
+    ids that match no dimension row (NULL ids included) form the NULL-key
+    row; the set of such ids is broadcast when small.
+    """
+    from starlayer.operators.joins import broadcast_if_small
+
+    def totals(df: DataFrame, *keys) -> DataFrame:
+        return df.groupBy(*keys).agg(
+            F.count_distinct("sls_ord_num").alias("orders"),
+            _sum("sls_sales").alias("total_sales"),
+            _sum("sls_quantity").alias("total_quantity"),
+            F.min("sls_order_dt").alias("first_order"),
+            F.max("sls_order_dt").alias("last_order"),
+        )
+
+    per_id = totals(lines, "sls_cust_id")
+    dim = customers.select("customer_key", F.col("customer_id").alias("_id"), "customer_number", "country")
+    matched = dim.join(per_id, dim["_id"] == per_id["sls_cust_id"]).drop("_id", "sls_cust_id")
+    known_ids = dim.select("_id").distinct()
+    lost_ids = per_id.select("sls_cust_id").join(known_ids, F.col("sls_cust_id") == F.col("_id"), "left_anti")
+    lost_lines = lines.join(
+        broadcast_if_small(lost_ids.withColumnRenamed("sls_cust_id", "_lost")),
+        F.col("sls_cust_id").eqNullSafe(F.col("_lost")),
+        "left_semi",
+    )
+    unmatched = totals(lost_lines.withColumn("_none", F.lit(None).cast("bigint")), "_none").select(
+        F.col("_none").alias("customer_key"),
+        F.lit(None).cast("string").alias("customer_number"),
+        F.lit(None).cast("string").alias("country"),
+        "orders",
+        "total_sales",
+        "total_quantity",
+        "first_order",
+        "last_order",
+    )
+    per = matched.select(*unmatched.columns).unionByName(unmatched)
+    return per.select(
+        "*",
+        F.datediff(F.lit(as_of), F.col("last_order")).alias("days_since_last"),
+        _ratio(F.col("total_sales"), F.col("orders")).alias("avg_order_value"),
+    )
+
+
 def product_report(star: DataFrame) -> DataFrame:
     """Performance per product key, with margin at current cost and rank by
     sales within the category (ties share a rank, the next rank skips)."""

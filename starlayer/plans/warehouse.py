@@ -96,6 +96,11 @@ class Warehouse:
     def star(self) -> DataFrame:
         return gold.star_rows(self.silver_sales, self.dim_products, self.dim_customers)
 
+    @cached_property
+    def product_lines(self) -> DataFrame:
+        """Clean sales lines after the product join, before the customer join."""
+        return gold.product_lines(self.silver_sales, self.dim_products)
+
     @cached_property
     def attribute_star(self) -> DataFrame:
         """The analysis star without surrogate keys (NULL key columns), built

@@ -99,3 +99,10 @@ def test_repartitioned_input_changes_nothing(spark, small_dir):
     a, b = Warehouse(raw), Warehouse(spread)
     for name in ("dim_customers", "dim_products", "fact_sales"):
         assert normalized([tuple(r) for r in getattr(a, name).collect()]) == normalized([tuple(r) for r in getattr(b, name).collect()])
+
+
+def test_customer_report_before_join_equals_after_join(spark, odd_dir):
+    wh = Warehouse.from_folder(spark, odd_dir)
+    after = reports.customer_report(wh.analysis_star, wh.as_of)
+    before = reports.customer_report_from_lines(wh.product_lines, wh.dim_customers, wh.as_of).select(*after.columns)
+    assert normalized([tuple(r) for r in before.collect()]) == normalized([tuple(r) for r in after.collect()])
