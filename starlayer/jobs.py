@@ -263,12 +263,17 @@ def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.customer_rfm_scores(customer_report(spark, source_dir))
 
 
+def _customer_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = open_warehouse(spark, source_dir)
+    return reports.customer_months_from_lines(wh.product_lines, wh.dim_customers)
+
+
 def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.customer_cohort_retention(open_warehouse(spark, source_dir).fact_sales)
+    return reports.customer_cohort_retention(None, _customer_months(spark, source_dir))
 
 
 def new_vs_returning_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.new_vs_returning_monthly(open_warehouse(spark, source_dir).fact_sales)
+    return reports.new_vs_returning_monthly(None, _customer_months(spark, source_dir))
 
 
 def sales_by_product_version(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -399,8 +399,22 @@ def customer_months(fact: DataFrame) -> DataFrame:
     return active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_key")))
 
 
-def customer_cohort_retention(fact: DataFrame) -> DataFrame:
-    cm = customer_months(fact)
+def customer_months_from_lines(lines: DataFrame, customers: DataFrame) -> DataFrame:
+    """:func:`customer_months` computed before the customer join: distinct
+    (customer id, month) pairs first, combining map-side, then each
+    dimension row of an id takes the id's months."""
+    pairs = (
+        lines.where(F.col("sls_cust_id").isNotNull() & F.col("sls_order_dt").isNotNull())
+        .select("sls_cust_id", month_start("sls_order_dt").alias("month"))
+        .distinct()
+    )
+    dim = customers.select("customer_key", F.col("customer_id").alias("_id"))
+    active = dim.join(pairs, dim["_id"] == pairs["sls_cust_id"]).select("customer_key", "month")
+    return active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_key")))
+
+
+def customer_cohort_retention(fact: DataFrame, months: DataFrame | None = None) -> DataFrame:
+    cm = months if months is not None else customer_months(fact)
     since = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
     per = cm.groupBy("cohort_month", since.cast("int").alias("months_since")).agg(
         F.count(F.lit(1)).alias("active_customers")
@@ -415,8 +429,8 @@ def customer_cohort_retention(fact: DataFrame) -> DataFrame:
     ).withColumn("retention", _ratio(F.col("active_customers"), F.col("cohort_size")))
 
 
-def new_vs_returning_monthly(fact: DataFrame) -> DataFrame:
-    cm = customer_months(fact)
+def new_vs_returning_monthly(fact: DataFrame, months: DataFrame | None = None) -> DataFrame:
+    cm = months if months is not None else customer_months(fact)
     return cm.groupBy("month").agg(
         F.count(F.lit(1)).alias("active_customers"),
         F.count_if(F.col("month") == F.col("cohort_month")).alias("new_customers"),

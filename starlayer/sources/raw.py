@@ -22,9 +22,23 @@ DELIVERY_SCHEMAS = {
 }
 
 
-def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Selects the declared columns by name, in declared order and types."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+def conform_schema(df: DataFrame, schema: T.StructType, max_chars: int | None = None) -> DataFrame:
+    """Selects the declared columns by name, in declared order and types.
+
+    With ``max_chars``, a string longer than that many characters fails the
+    job instead of loading (the declared column width); without it, such
+    values load and are reported by the conformance check.
+    """
+    cols = []
+    for f in schema.fields:
+        c = F.col(f.name).cast(f.dataType)
+        if max_chars is not None and isinstance(f.dataType, T.StringType):
+            c = F.when(
+                F.length(c) > max_chars,
+                F.raise_error(F.concat(F.lit(f"{f.name} longer than {max_chars} characters: "), c)),
+            ).otherwise(c)
+        cols.append(c.alias(f.name))
+    return df.select(*cols)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

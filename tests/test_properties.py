@@ -106,3 +106,10 @@ def test_customer_report_before_join_equals_after_join(spark, odd_dir):
     after = reports.customer_report(wh.analysis_star, wh.as_of)
     before = reports.customer_report_from_lines(wh.product_lines, wh.dim_customers, wh.as_of).select(*after.columns)
     assert normalized([tuple(r) for r in before.collect()]) == normalized([tuple(r) for r in after.collect()])
+
+
+def test_customer_months_before_join_equals_after_join(spark, odd_dir):
+    wh = Warehouse.from_folder(spark, odd_dir)
+    after = reports.customer_months(wh.fact_sales)
+    before = reports.customer_months_from_lines(wh.product_lines, wh.dim_customers).select(*after.columns)
+    assert normalized([tuple(r) for r in before.collect()]) == normalized([tuple(r) for r in after.collect()])

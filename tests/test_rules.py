@@ -183,3 +183,14 @@ def test_two_step_star_equals_one_pass_star(spark, small_dir):
         F.col("sls_quantity").alias("quantity"), F.col("sls_price").alias("price"), *cols[7:],
     )
     assert normalized([tuple(r) for r in renamed.collect()]) == normalized([tuple(r) for r in wh.sales_star.collect()])
+
+
+def test_conform_schema_width(spark):
+    from starlayer.sources.raw import conform_schema
+
+    df = spark.createDataFrame([("x" * 51,)], "id string")
+    schema = BRONZE["erp_loc_a101"]
+    wide = df.select(F.col("id").alias("cid"), F.lit("US").alias("cntry"))
+    assert conform_schema(wide, schema).count() == 1
+    with pytest.raises(Exception):
+        conform_schema(wide, schema, max_chars=50).collect()
