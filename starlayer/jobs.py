@@ -9,6 +9,7 @@ table, check or report of it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starlayer.plans import estimates, identity, loads, mining, quality, reports, segments
 from starlayer.plans.warehouse import Warehouse
@@ -303,12 +304,19 @@ def sampled_sales_by_category(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 # basket analysis
+def _order_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """(order, product key) of every fact line. The customer join can only
+    repeat lines, never change an order's product set, so it is skipped."""
+    lines = open_warehouse(spark, source_dir).product_lines
+    return lines.select(F.col("sls_ord_num").alias("order_number"), "product_key")
+
+
 def product_pairs_in_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return mining.product_pairs_in_orders(open_warehouse(spark, source_dir).fact_sales)
+    return mining.product_pairs_in_orders(_order_products(spark, source_dir))
 
 
 def product_association_rules(spark: SparkSession, source_dir: str) -> DataFrame:
-    return mining.product_association_rules(open_warehouse(spark, source_dir).fact_sales)
+    return mining.product_association_rules(_order_products(spark, source_dir))
 
 
 # deliveries of CSV text
