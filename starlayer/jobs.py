@@ -207,12 +207,13 @@ def sales_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sales_by_gender_marital(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.sales_by_gender_marital(open_warehouse(spark, source_dir).analysis_star)
+    wh = open_warehouse(spark, source_dir)
+    return reports.sales_by_gender_marital_from_lines(wh.product_lines, wh.dim_customers)
 
 
 def sales_by_age_band(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = open_warehouse(spark, source_dir)
-    return reports.sales_by_age_band(wh.analysis_star, wh.as_of)
+    return reports.sales_by_age_band_from_lines(wh.product_lines, wh.dim_customers, wh.as_of)
 
 
 def sales_monthly_report(spark: SparkSession, source_dir: str) -> DataFrame:

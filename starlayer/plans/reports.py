@@ -122,6 +122,52 @@ def sales_by_weekday(fact: DataFrame) -> DataFrame:
     )
 
 
+def lines_per_customer_row(lines: DataFrame, customers: DataFrame, attrs: list[str], by_order: bool = False) -> DataFrame:
+    """Sales and quantity of the lines before the customer join, totalled per
+    customer id (and order, with ``by_order``), then given to each dimension
+    row of the id with its ``attrs``: exactly what the fact's lines of that
+    key add up to. Totals of ids that match no dimension row keep NULL key and
+    attributes. Only the per-id totals reach the join.
+    """
+    from starlayer.operators.joins import broadcast_if_small
+
+    keys = ["sls_cust_id"] + (["sls_ord_num"] if by_order else [])
+    per = lines.groupBy(*keys).agg(_sum("sls_sales").alias("sales"), _sum("sls_quantity").alias("qty"))
+    dim = customers.select("customer_key", F.col("customer_id").alias("_id"), *attrs)
+    kept = ["customer_key", *attrs, *keys[1:], "sales", "qty"]
+    matched = dim.join(per, dim["_id"] == per["sls_cust_id"]).select(*kept)
+    lost_ids = per.select(F.col("sls_cust_id").alias("_lost")).distinct().join(
+        dim.select("_id").distinct(), F.col("_lost") == F.col("_id"), "left_anti"
+    )
+    lost = per.join(broadcast_if_small(lost_ids), per["sls_cust_id"].eqNullSafe(F.col("_lost")), "left_semi")
+    unmatched = lost.select(
+        F.lit(None).cast("bigint").alias("customer_key"),
+        *[F.lit(None).cast(customers.schema[a].dataType).alias(a) for a in attrs],
+        *keys[1:],
+        "sales",
+        "qty",
+    )
+    return matched.unionByName(unmatched)
+
+
+def sales_by_gender_marital_from_lines(lines: DataFrame, customers: DataFrame) -> DataFrame:
+    rows = lines_per_customer_row(lines, customers, ["gender", "marital_status"])
+    return rows.groupBy("gender", "marital_status").agg(
+        F.count_distinct("customer_key").alias("customers"),
+        _sum("sales").alias("sales_amount"),
+        _sum("qty").alias("quantity"),
+    )
+
+
+def sales_by_age_band_from_lines(lines: DataFrame, customers: DataFrame, as_of: dt.date) -> DataFrame:
+    rows = lines_per_customer_row(lines, customers, ["birthdate"], by_order=True)
+    return rows.groupBy(age_band("birthdate", as_of).alias("age_band")).agg(
+        F.count_distinct("customer_key").alias("customers"),
+        F.count_distinct("sls_ord_num").alias("orders"),
+        _sum("sales").alias("sales_amount"),
+    )
+
+
 def sales_by_gender_marital(star_with_customer: DataFrame) -> DataFrame:
     return star_with_customer.groupBy("gender", "marital_status").agg(
         F.count_distinct("customer_key").alias("customers"),

@@ -113,3 +113,13 @@ def test_customer_months_before_join_equals_after_join(spark, odd_dir):
     after = reports.customer_months(wh.fact_sales)
     before = reports.customer_months_from_lines(wh.product_lines, wh.dim_customers).select(*after.columns)
     assert normalized([tuple(r) for r in before.collect()]) == normalized([tuple(r) for r in after.collect()])
+
+
+def test_customer_grouped_reports_before_join_equal_after_join(spark, odd_dir):
+    wh = Warehouse.from_folder(spark, odd_dir)
+    pairs = [
+        (reports.sales_by_gender_marital(wh.analysis_star), reports.sales_by_gender_marital_from_lines(wh.product_lines, wh.dim_customers)),
+        (reports.sales_by_age_band(wh.analysis_star, wh.as_of), reports.sales_by_age_band_from_lines(wh.product_lines, wh.dim_customers, wh.as_of)),
+    ]
+    for after, before in pairs:
+        assert normalized([tuple(r) for r in before.select(*after.columns).collect()]) == normalized([tuple(r) for r in after.collect()])
