@@ -17,7 +17,7 @@ def row_counts(tables: Mapping[str, DataFrame], name_col: str = "table_name", co
         df.agg(F.count(F.lit(1)).alias(count_col)).select(F.lit(name).alias(name_col), count_col)
         for name, df in tables.items()
     ]
-    return _union_all(parts)
+    return union_all(parts)
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str], count_col: str = "duplicate_count") -> DataFrame:
@@ -55,11 +55,10 @@ def melt_columns(df: DataFrame, cols: Sequence[str], name_col: str = "column_nam
     return df.select(F.inline(pairs))
 
 
-def _union_all(parts: Sequence[DataFrame]) -> DataFrame:
+def union_all(parts: Sequence[DataFrame]) -> DataFrame:
+    """Union by column name of one or more frames."""
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
-
-union_all = _union_all

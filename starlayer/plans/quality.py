@@ -211,7 +211,7 @@ def silver_quality_report(wh: Warehouse) -> DataFrame:
         parts.append(_report_rows(t, n, ["primary_key"]))
     lo_birth = EARLIEST_BIRTHDATE
     for name, df in tables.items():
-        ws = Q._any([Q.untrimmed(c) for c in string_columns(SILVER[name])])
+        ws = Q.any_true([Q.untrimmed(c) for c in string_columns(SILVER[name])])
         aggs = [_count_if(ws, "whitespace")]
         if name == "silver_products":
             aggs += [

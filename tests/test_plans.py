@@ -4,7 +4,6 @@ from pyspark.sql import functions as F
 
 from starlayer import jobs
 from starlayer.operators.keys import surrogate_keys
-from starlayer.plans import silver
 from starlayer.plans.warehouse import Warehouse
 
 
