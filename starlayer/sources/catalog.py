@@ -59,9 +59,14 @@ class TableStore:
         return self.spark.table(self.name(layer, table))
 
     # full refresh
-    def write_version(self, df: DataFrame, layer: str, table: str, version: str) -> int:
+    def write_version(
+        self, df: DataFrame, layer: str, table: str, version: str, bucket_by: tuple[int, str] | None = None
+    ) -> int:
         """Writes ``df`` as a new version of ``table`` and returns its row
-        count, observed during the write. Nothing is published yet."""
+        count, observed during the write. Nothing is published yet. With
+        ``bucket_by = (buckets, column)`` the table is bucketed and sorted on
+        that column, so joins and aggregations on it by readers of tables
+        bucketed the same way need no shuffle."""
         self.ensure_layer(layer)
         target = self.name(layer, f"{table}__v{version}")
         existed = self.spark.catalog.tableExists(target)
@@ -69,9 +74,11 @@ class TableStore:
             raise ValueError(f"version table {target} already exists")
         observed = Observation(f"rows_{uuid.uuid4().hex}")
         try:
-            df.observe(observed, F.count(F.lit(1)).alias("rows")).write.format("parquet").mode(
-                "errorifexists"
-            ).saveAsTable(target)
+            writer = df.observe(observed, F.count(F.lit(1)).alias("rows")).write.format("parquet").mode("errorifexists")
+            if bucket_by:
+                buckets, column = bucket_by
+                writer = writer.bucketBy(buckets, column).sortBy(column)
+            writer.saveAsTable(target)
         except Exception:
             # Drop only what this write created.
             self.spark.sql(f"DROP TABLE IF EXISTS {target}")

@@ -60,10 +60,10 @@ def test_gold_switches_only_after_all_three_writes(spark, store, small_dir, monk
     dims_before = _rows(store.table("gold", "dim_customers"))
     original = TableStore.write_version
 
-    def failing(self, df, layer, table, version):
+    def failing(self, df, layer, table, version, *rest):
         if table == "fact_sales":
             raise RuntimeError("made-up failure for the test")
-        return original(self, df, layer, table, version)
+        return original(self, df, layer, table, version, *rest)
 
     monkeypatch.setattr(TableStore, "write_version", failing)
     with pytest.raises(RuntimeError):
@@ -136,3 +136,22 @@ def test_customer_upsert_equals_clean_over_union(spark, store, small_dir):
     expected = _rows(Warehouse(union).silver_customers)
     assert got == expected
     assert again == expected
+
+
+def test_published_fact_joins_customers_without_shuffle(spark, store, small_dir):
+    raw = RawTables.from_folder(spark, small_dir)
+    run = loads.LoadRun(store)
+    loads.bronze_load(run, raw)
+    loads.silver_load(run)
+    loads.gold_build(run)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fact = store.table("gold", "fact_sales")
+        dims = store.table("gold", "dim_customers")
+        joined = fact.join(dims, "customer_key").groupBy("customer_key").count()
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan, plan
+        assert joined.count() > 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
