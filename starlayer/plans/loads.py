@@ -123,19 +123,27 @@ def silver_warehouse(store: TableStore, as_of: dt.date, load_ts: dt.datetime) ->
     return wh
 
 
-def gold_buckets(spark) -> int:
-    """Buckets of the published fact and customer dimension: the session's
-    shuffle partition count, so bucketed joins line up with other shuffles."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+# Session setting naming the bucket count of the published fact and customer
+# dimension; unset means the two are written unbucketed.
+GOLD_BUCKETS_CONF = "starlayer.gold.buckets"
+
+
+def gold_buckets(spark) -> int | None:
+    """Bucket count of the published fact and customer dimension, from the
+    session setting ``starlayer.gold.buckets`` (a cluster sets it to its
+    shuffle partition count); ``None`` when unset."""
+    value = spark.conf.get(GOLD_BUCKETS_CONF, None)
+    return int(value) if value else None
 
 
 def gold_build(run: LoadRun, as_of: dt.date = DEFAULT_AS_OF) -> list[tuple[str, int]]:
     """Writes both dimensions, then the fact keyed by exactly those written
     dimensions, and only then switches the three published names.
 
-    The fact and the customer dimension are bucketed by customer key with
-    one bucket count, so readers joining or grouping them by customer need
-    no shuffle; the product dimension is a catalogue and is broadcast.
+    With ``starlayer.gold.buckets`` set, the fact and the customer dimension
+    are bucketed by customer key with that bucket count, so readers joining
+    or grouping them by customer need no shuffle; the product dimension is a
+    catalogue and is broadcast.
     """
     store = run.store
     if all((GOLD_LAYER, t) in run.done for t in GOLD):
@@ -146,13 +154,15 @@ def gold_build(run: LoadRun, as_of: dt.date = DEFAULT_AS_OF) -> list[tuple[str,
     try:
         buckets = gold_buckets(store.spark)
         rows["dim_customers"] = store.write_version(
-            wh.dim_customers, GOLD_LAYER, "dim_customers", run.run_id, (buckets, "customer_key")
+            wh.dim_customers, GOLD_LAYER, "dim_customers", run.run_id, (buckets, "customer_key") if buckets else None
         )
         rows["dim_products"] = store.write_version(wh.dim_products, GOLD_LAYER, "dim_products", run.run_id)
         dims_c = store.table(GOLD_LAYER, f"dim_customers__v{run.run_id}")
         dims_p = store.table(GOLD_LAYER, f"dim_products__v{run.run_id}")
         fact = gold.fact_sales(gold.star_rows(wh.silver_sales, dims_p, dims_c))
-        rows["fact_sales"] = store.write_version(fact, GOLD_LAYER, "fact_sales", run.run_id, (buckets, "customer_key"))
+        rows["fact_sales"] = store.write_version(
+            fact, GOLD_LAYER, "fact_sales", run.run_id, (buckets, "customer_key") if buckets else None
+        )
     except Exception as exc:
         for t in GOLD:
             if t not in rows:

@@ -74,6 +74,9 @@ class TableStore:
             raise ValueError(f"version table {target} already exists")
         observed = Observation(f"rows_{uuid.uuid4().hex}")
         try:
+            if bucket_by:
+                # Hash partitioning uses the bucket hash: one file per bucket.
+                df = df.repartition(bucket_by[0], bucket_by[1])
             writer = df.observe(observed, F.count(F.lit(1)).alias("rows")).write.format("parquet").mode("errorifexists")
             if bucket_by:
                 buckets, column = bucket_by

@@ -143,7 +143,11 @@ def test_published_fact_joins_customers_without_shuffle(spark, store, small_dir)
     run = loads.LoadRun(store)
     loads.bronze_load(run, raw)
     loads.silver_load(run)
-    loads.gold_build(run)
+    spark.conf.set(loads.GOLD_BUCKETS_CONF, "8")
+    try:
+        loads.gold_build(run)
+    finally:
+        spark.conf.unset(loads.GOLD_BUCKETS_CONF)
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
