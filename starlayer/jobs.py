@@ -289,7 +289,8 @@ def approx_distinct_customers_monthly(spark: SparkSession, source_dir: str) -> D
 
 
 def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return estimates.approx_order_value_quantiles(open_warehouse(spark, source_dir).analysis_star)
+    wh = open_warehouse(spark, source_dir)
+    return estimates.approx_order_value_quantiles_from_lines(wh.product_lines, wh.dim_customers)
 
 
 def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -36,6 +36,36 @@ def approx_order_value_quantiles(star: DataFrame) -> DataFrame:
     )
 
 
+def order_amounts_from_lines(lines: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per order, the fact's amount and the country of its smallest customer
+    key, computed before the customer join.
+
+    Lines are totalled per (order, customer id) map-side; each id then
+    counts as many times as it has dimension rows (once when it has none),
+    which is how often the fact repeats its lines, and brings the country
+    of its smallest key.
+    """
+    per = lines.groupBy("sls_ord_num", "sls_cust_id").agg(F.sum(F.col("sls_sales").cast("bigint")).alias("_amount"))
+    ids = customers.groupBy(F.col("customer_id").alias("_id")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.min(F.struct("customer_key", "country")).alias("_first")
+    )
+    joined = per.join(ids, per["sls_cust_id"] == ids["_id"], "left")
+    return joined.groupBy(F.col("sls_ord_num").alias("order_number")).agg(
+        F.sum(F.col("_amount") * F.coalesce(F.col("_rows"), F.lit(1))).alias("order_amount"),
+        F.min_by(F.col("_first.country"), F.col("_first.customer_key")).alias("country"),
+    )
+
+
+def approx_order_value_quantiles_from_lines(lines: DataFrame, customers: DataFrame) -> DataFrame:
+    return sketches.approx_quantiles(
+        order_amounts_from_lines(lines, customers),
+        ["country"],
+        "order_amount",
+        {"p50": 0.5, "p90": 0.9, "p99": 0.99},
+        extra=[F.count(F.lit(1)).alias("orders")],
+    )
+
+
 def approx_top_products(raw_sales: DataFrame, min_share: float = HEAVY_HITTER_SHARE) -> DataFrame:
     return sketches.heavy_hitters(raw_sales, "sls_prd_key", min_share, "est_lines")
 

@@ -123,3 +123,15 @@ def test_customer_grouped_reports_before_join_equal_after_join(spark, odd_dir):
     ]
     for after, before in pairs:
         assert normalized([tuple(r) for r in before.select(*after.columns).collect()]) == normalized([tuple(r) for r in after.collect()])
+
+
+def test_order_amounts_before_join_equal_after_join(spark, odd_dir):
+    from starlayer.plans import estimates
+
+    wh = Warehouse.from_folder(spark, odd_dir)
+    after = wh.analysis_star.groupBy("order_number").agg(
+        F.sum(F.col("sales_amount").cast("bigint")).alias("order_amount"),
+        F.min_by("country", "customer_key").alias("country"),
+    )
+    before = estimates.order_amounts_from_lines(wh.product_lines, wh.dim_customers)
+    assert normalized([tuple(r) for r in before.collect()]) == normalized([tuple(r) for r in after.collect()])
