@@ -16,36 +16,31 @@ WINDOW = 5
 SIMILARITY = 0.8
 # The benchmark's windows are sent to every task up to this size, and joined by shuffle beyond.
 BROADCAST_BYTES = 64 << 20
-NUMBER = r"\d+(?:[.,]\d+)*"
-UNITS = "kg|km|cm|mm|mph|kmh|ml|miles|meters|metres|hours|minutes|seconds|dollars|euros|percent|grams|litres|liters"
-NAME = r"(?<=[a-zß-ÿ,;] )\p{Lu}\p{Ll}+"
+# Each kind of slot is marked by a letter before its value.
+SLOTS = {
+    "#p": r"(?<=[a-zß-ÿ,;] )\p{Lu}\p{Ll}+",
+    "#u": r"(?<=\d )(?:kg|km|cm|mm|mph|kmh|ml|miles|met(?:er|re)s|hours|minutes|seconds|dollars|euros|percent|grams|lit(?:re|er)s)\b",
+    "#n": r"\d+(?:[.,]\d+)*",
+}
 
 
-def template_words(text: Column) -> tuple[Column, Column]:
-    """A text's words, and the same with slots ``#n``, ``#u`` and ``#p`` for
-    numbers, units and names. Both have equal length."""
-    named = F.regexp_replace(F.coalesce(text, F.lit("")), NAME, "#p$0")
-    words = F.filter(F.split(F.lower(named), r"[^\p{L}\p{N}#.,]+|[.,]+(?!\d)|(?<!\d)[.,]+|#(?!p)"), lambda w: w != "")
-    shape = F.transform(
-        words,
-        lambda w: F.when(w.startswith("#p"), "#p").when(w.rlike(f"^{NUMBER}$"), "#n").when(w.rlike(f"^(?:{UNITS})$"), "#u").otherwise(w),
-    )
-    return words, shape
+def marked_words(text: Column) -> Column:
+    """A text's words in lower case, the values of slots with their mark."""
+    marked = F.replace(F.coalesce(text, F.lit("")), F.lit("#"), F.lit(" "))
+    for mark, pattern in SLOTS.items():
+        marked = F.regexp_replace(marked, pattern, f"{mark}$0")
+    return F.filter(F.split(F.lower(marked), r"(?:[^\p{L}\p{N}#.,]|[.,](?!\d))+"), lambda w: w != "")
 
 
 def _windows(texts: DataFrame, key: str, step: int) -> DataFrame:
     """``(key, at, hash, slots, windows)``: a row for the window at every
     ``step``-th word; ``slots`` holds its slots' values in order."""
-    words, shape = template_words(F.col("text"))
-    split = texts.select(key, words.alias("words"), shape.alias("shape")).where(F.size("shape") >= WINDOW)
-    starts = F.sequence(F.lit(1), F.size("shape") - WINDOW + 1, F.lit(step))
-
-    def window(at: Column) -> Column:
-        part = F.slice("shape", at, WINDOW)
-        values = F.filter(F.slice("words", at, WINDOW), lambda w: w.rlike(r"^#p|^\d") | w.rlike(f"^(?:{UNITS})$"))
-        return F.struct(at.alias("at"), F.xxhash64(part).alias("hash"), values.alias("slots"))
-
-    return split.select(key, F.size("shape").alias("length"), F.explode(F.transform(starts, window)).alias("w")).select(key, "length", "w.*")
+    split = texts.select(key, marked_words(F.col("text")).alias("words")).where(F.size("words") >= WINDOW)
+    starts = F.sequence(F.lit(1), F.size("words") - WINDOW + 1, F.lit(step))
+    rows = split.select(key, F.size("words").alias("length"), F.explode(F.transform(starts, lambda at: F.struct(at.alias("at"), F.slice("words", at, WINDOW).alias("words")))).alias("w"))
+    template = F.transform("w.words", lambda w: F.when(w.startswith("#"), w.substr(1, 2)).otherwise(w))
+    slots = F.filter("w.words", lambda w: w.startswith("#"))
+    return rows.select(key, "length", "w.at", F.xxhash64(template).alias("hash"), slots.alias("slots"))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

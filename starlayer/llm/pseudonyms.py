@@ -113,4 +113,5 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     found = F.transform(F.regexp_extract_all(value, F.lit(ANY), F.lit(0)), lambda m: pseudonym(m, key))
     between = F.split(value, ANY, -1)
     joined = F.array_join(F.zip_with(between, found, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    return docs.withColumn(text, F.when(value.rlike(ANY), joined).otherwise(value))
+    # Every kind holds a digit or an at sign, which most texts lack.
+    return docs.withColumn(text, F.when(value.rlike("[0-9@]") & value.rlike(ANY), joined).otherwise(value))
