@@ -68,14 +68,16 @@ class LoadRun:
             if publish:
                 self.publish(layer, table)
         except Exception as exc:
-            self.store.log(self.run_id, layer, table, "failed", None, time.monotonic() - start, str(exc)[:4000])
+            self.store.log(self.run_id, layer, table, "failed", None, time.monotonic() - start, str(exc))
             raise
         if publish:
             self.record(layer, table, rows, time.monotonic() - start)
         return rows
 
     def publish(self, layer: str, table: str) -> None:
-        extra = [self.store.name(layer, DELIVERY_TABLES[table])] if layer == BRONZE_LAYER and table in DELIVERY_TABLES else []
+        extra = []
+        if layer == BRONZE_LAYER and table in DELIVERY_TABLES:
+            extra = [_create_delivery_table(self.store, table, self.run_id)]
         self.store.publish(layer, table, self.run_id, extra)
 
     def record(self, layer: str, table: str, rows: int, seconds: float) -> None:
@@ -84,20 +86,24 @@ class LoadRun:
         self.rows[(layer, table)] = rows
 
 
-def _ensure_delivery_tables(store: TableStore) -> None:
-    spark = store.spark
-    for base, table in DELIVERY_TABLES.items():
-        if not store.exists(BRONZE_LAYER, table):
-            store.ensure_layer(BRONZE_LAYER)
-            schema = T.StructType(list(BRONZE[base].fields) + [T.StructField(BATCH_COLUMN, T.StringType())])
-            spark.createDataFrame([], schema).write.format("parquet").partitionBy(BATCH_COLUMN).saveAsTable(
-                store.name(BRONZE_LAYER, table)
-            )
+def _create_delivery_table(store: TableStore, base: str, version: str) -> str:
+    """An empty table for the rows delivered on top of one version of ``base``,
+    so that a full refresh starts without them."""
+    name = store.name(BRONZE_LAYER, f"{DELIVERY_TABLES[base]}__v{version}")
+    if not store.spark.catalog.tableExists(name):
+        schema = T.StructType(list(BRONZE[base].fields) + [T.StructField(BATCH_COLUMN, T.StringType())])
+        store.spark.createDataFrame([], schema).write.format("parquet").partitionBy(BATCH_COLUMN).saveAsTable(name)
+    return name
+
+
+def delivery_table(store: TableStore, base: str, table: str | None = None) -> str:
+    """The delivery table, quarantine or batch log of the version of ``base``
+    that is published."""
+    return f"{table or DELIVERY_TABLES[base]}__v{store.version(BRONZE_LAYER, base)}"
 
 
 def bronze_load(run: LoadRun, raw: RawTables) -> list[tuple[str, int]]:
     """Replaces the six bronze tables with the raw extracts, values unchanged."""
-    _ensure_delivery_tables(run.store)
     out = []
     for name in BRONZE_TABLES:
         df = getattr(raw, name)
@@ -166,7 +172,7 @@ def gold_build(run: LoadRun, as_of: dt.date = DEFAULT_AS_OF) -> list[tuple[str,
     except Exception as exc:
         for t in GOLD:
             if t not in rows:
-                store.log(run.run_id, GOLD_LAYER, t, "failed", None, time.monotonic() - started, str(exc)[:4000])
+                store.log(run.run_id, GOLD_LAYER, t, "failed", None, time.monotonic() - started, str(exc))
         raise
     for t in GOLD:
         run.publish(GOLD_LAYER, t)
@@ -204,6 +210,7 @@ def warehouse_refresh(run: LoadRun, raw: RawTables, as_of: dt.date = DEFAULT_AS_
 
 def load_audit_log(store: TableStore) -> DataFrame:
     """Log rows of the latest run."""
+    store.open_log()
     log = store.table("audit", "load_log")
     latest = log.groupBy("run_id").agg(F.max("logged_at").alias("_last")).orderBy(F.desc("_last")).limit(1)
     return log.join(latest.select("run_id"), "run_id", "left_semi").select(
@@ -212,10 +219,9 @@ def load_audit_log(store: TableStore) -> DataFrame:
 
 
 # deliveries
-def _loaded_batches(store: TableStore, kind: str) -> DataFrame | None:
-    if not store.exists(BRONZE_LAYER, BATCH_LOG):
-        return None
-    return store.table(BRONZE_LAYER, BATCH_LOG).where(F.col("kind") == kind).select(BATCH_COLUMN)
+def _loaded_batches(store: TableStore, base: str) -> DataFrame | None:
+    log = delivery_table(store, base, BATCH_LOG)
+    return store.table(BRONZE_LAYER, log).select(BATCH_COLUMN) if store.exists(BRONZE_LAYER, log) else None
 
 
 def append_deliveries(store: TableStore, lines: DataFrame, kind: str) -> None:
@@ -225,19 +231,18 @@ def append_deliveries(store: TableStore, lines: DataFrame, kind: str) -> None:
     Batches are written with partition overwrite, so a run stopped between
     writing and recording rewrites the same batch instead of doubling it.
     """
-    _ensure_delivery_tables(store)
+    base = "crm_sales_details" if kind == "sales" else "crm_cust_info"
     parsed = delivery.parse_lines(lines).withColumn(BATCH_COLUMN, delivery.batch_of("file_name"))
-    loaded = _loaded_batches(store, kind)
+    loaded = _loaded_batches(store, base)
     if loaded is not None:
         parsed = parsed.join(broadcast_if_small(loaded), BATCH_COLUMN, "left_anti")
     parsed = parsed.where(F.col("kind") == kind).checkpoint(eager=True)
-    base = "crm_sales_details" if kind == "sales" else "crm_cust_info"
     rows = delivery.typed_rows(parsed, kind).withColumn(BATCH_COLUMN, delivery.batch_of("file_name"))
-    store.write_batches(rows.select(*BRONZE[base].fieldNames(), BATCH_COLUMN), BRONZE_LAYER, DELIVERY_TABLES[base], BATCH_COLUMN)
+    store.write_batches(rows.select(*BRONZE[base].fieldNames(), BATCH_COLUMN), BRONZE_LAYER, delivery_table(store, base), BATCH_COLUMN)
     bad = delivery.quarantine(parsed).withColumn(BATCH_COLUMN, delivery.batch_of("file_name"))
-    store.write_batches(bad.withColumn("kind", F.lit(kind)), BRONZE_LAYER, QUARANTINE, BATCH_COLUMN)
+    store.write_batches(bad.withColumn("kind", F.lit(kind)), BRONZE_LAYER, delivery_table(store, base, f"{QUARANTINE}_{kind}"), BATCH_COLUMN)
     batches = parsed.select(BATCH_COLUMN).distinct().withColumn("kind", F.lit(kind))
-    store.append_rows(batches.select(BATCH_COLUMN, "kind"), BRONZE_LAYER, BATCH_LOG)
+    store.append_rows(batches.select(BATCH_COLUMN, "kind"), BRONZE_LAYER, delivery_table(store, base, BATCH_LOG))
 
 
 def ensure_bronze(store: TableStore, raw: RawTables, tables: tuple[str, ...]) -> None:
@@ -245,7 +250,6 @@ def ensure_bronze(store: TableStore, raw: RawTables, tables: tuple[str, ...]) ->
     missing = [t for t in tables if not store.exists(BRONZE_LAYER, t)]
     if missing:
         run = LoadRun(store)
-        _ensure_delivery_tables(store)
         for name in missing:
             df = getattr(raw, name)
             run.load(BRONZE_LAYER, name, lambda df=df, name=name: conform_by_position(df, BRONZE[name]))
@@ -267,7 +271,7 @@ def customer_delivery_upsert(store: TableStore, raw: RawTables, lines: DataFrame
         run = LoadRun(store)
         run.load(SILVER_LAYER, "silver_customers", lambda: silver.silver_customers(store.table(BRONZE_LAYER, "crm_cust_info"), run_load_ts(run.run_id)))
     append_deliveries(store, lines, "customers")
-    delivered = store.table(BRONZE_LAYER, DELIVERY_TABLES["crm_cust_info"])
+    delivered = store.table(BRONZE_LAYER, delivery_table(store, "crm_cust_info"))
     touched = delivered.select("cust_id").where(F.col("cust_id").isNotNull()).distinct()
     run = LoadRun(store)
     current = store.table(SILVER_LAYER, "silver_customers")

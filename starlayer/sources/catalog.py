@@ -25,6 +25,9 @@ LOG_SCHEMA = (
 )
 
 
+VERSION_PROPERTY = "starlayer.version"
+
+
 def new_run_id() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S") + uuid.uuid4().hex[:8]
 
@@ -69,9 +72,8 @@ class TableStore:
         bucketed the same way need no shuffle."""
         self.ensure_layer(layer)
         target = self.name(layer, f"{table}__v{version}")
-        existed = self.spark.catalog.tableExists(target)
-        if existed:
-            raise ValueError(f"version table {target} already exists")
+        # A version is named after its run: what is there was left when this run stopped.
+        self.spark.sql(f"DROP TABLE IF EXISTS {target}")
         observed = Observation(f"rows_{uuid.uuid4().hex}")
         try:
             if bucket_by:
@@ -95,7 +97,14 @@ class TableStore:
         columns = ", ".join(f"`{c}`" for c in self.spark.table(source).columns)
         parts = [f"SELECT {columns} FROM {source}"]
         parts += [f"SELECT {columns} FROM {s}" for s in extra_sources if self.spark.catalog.tableExists(s)]
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(layer, table)} AS " + " UNION ALL ".join(parts))
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.name(layer, table)} TBLPROPERTIES ('{VERSION_PROPERTY}' = '{version}') AS "
+            + " UNION ALL ".join(parts)
+        )
+
+    def version(self, layer: str, table: str) -> str:
+        """The version a published table shows."""
+        return self.spark.sql(f"SHOW TBLPROPERTIES {self.name(layer, table)} ('{VERSION_PROPERTY}')").head()["value"]
 
     def full_refresh(self, df: DataFrame, layer: str, table: str, version: str) -> int:
         rows = self.write_version(df, layer, table, version)
@@ -130,14 +139,21 @@ class TableStore:
     def log_table(self) -> str:
         return self.name("audit", "load_log")
 
+    def open_log(self) -> None:
+        """Makes the load log known to this session's catalog, with the rows
+        earlier sessions wrote to its folder."""
+        self.ensure_layer("audit")
+        folder = self.spark.catalog.getDatabase(self.namespace("audit")).locationUri
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.log_table()} ({LOG_SCHEMA}) USING parquet LOCATION '{folder}/load_log'")
+
     def log(self, run_id: str, layer: str, table: str, status: str, rows: int | None, seconds: float, error: str | None) -> None:
+        self.open_log()
         row = [(run_id, layer, table, status, rows, max(0, int(seconds)), error, dt.datetime.now(dt.timezone.utc))]
         self.append_rows(self.spark.createDataFrame(row, LOG_SCHEMA), "audit", "load_log")
 
     def succeeded(self, run_id: str) -> set[tuple[str, str]]:
         """(layer, table) loads already done in a run, for resuming it."""
-        if not self.spark.catalog.tableExists(self.log_table()):
-            return set()
+        self.open_log()
         done = (
             self.spark.table(self.log_table())
             .where((F.col("run_id") == run_id) & (F.col("status") == "succeeded"))
@@ -147,8 +163,7 @@ class TableStore:
         return {(r[0], r[1]) for r in done}
 
     def written_rows(self, run_id: str) -> dict[tuple[str, str], int]:
-        if not self.spark.catalog.tableExists(self.log_table()):
-            return {}
+        self.open_log()
         done = (
             self.spark.table(self.log_table())
             .where((F.col("run_id") == run_id) & (F.col("status") == "succeeded"))

@@ -110,7 +110,7 @@ def test_sales_delivery_appended_exactly_once(spark, store, small_dir, monkeypat
     original = TableStore.append_rows
 
     def stop_before_recording(self, df, layer, table):
-        if table == loads.BATCH_LOG:
+        if table.startswith(loads.BATCH_LOG):
             raise RuntimeError("made-up stop for the test")
         return original(self, df, layer, table)
 
@@ -159,3 +159,23 @@ def test_published_fact_joins_customers_without_shuffle(spark, store, small_dir)
         assert joined.count() > 0
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_refresh_drops_deliveries_and_each_kind_keeps_its_quarantine(spark, small_dir):
+    store = TableStore(spark, f"t{uuid.uuid4().hex[:8]}_")
+    raw = RawTables.from_folder(spark, small_dir)
+    # Made-up delivery: one damaged line of each kind in the same batch.
+    lines = spark.createDataFrame(
+        [(f"delivery_20250101_0001/{name}.csv", 2, "not a valid line") for name in ("sales_details", "cust_info")],
+        "file_name string, line_no long, line string",
+    )
+    before = raw.crm_sales_details.count()
+    loads.sales_delivery_append(store, raw, spark.read.parquet(f"{small_dir}/extract_lines.parquet"))
+    loads.sales_delivery_append(store, raw, lines)
+    loads.customer_delivery_upsert(store, raw, lines)
+    for base, kind in (("crm_sales_details", "sales"), ("crm_cust_info", "customers")):
+        kept = store.table("bronze", loads.delivery_table(store, base, f"{loads.QUARANTINE}_{kind}"))
+        assert kept.where("line = 'not a valid line'").count() == 1
+    assert store.table("bronze", "crm_sales_details").count() > before
+    loads.bronze_load(loads.LoadRun(store), raw)
+    assert store.table("bronze", "crm_sales_details").count() == before
