@@ -1,32 +1,31 @@
-"""SQL statements of what each warehouse query returns, for checking the
-Spark plans against another engine (DuckDB) over the same raw tables.
+"""SQL statements of what the checks and reports return, for comparing the
+Spark plans with another engine.
 
-Each ``<name>.sql`` file beside this module is one query's final SELECT; it
-may use the layer tables defined in ``warehouse_layers.sql`` as if they were
-views over the raw tables.
+Each ``<name>.sql`` file beside this module states one query over the raw
+tables and, where it needs them, the clean and dimensional tables that
+:data:`LAYER_TABLES` names.
 """
 
 from __future__ import annotations
 
+import re
 from importlib.resources import files
 
+from starlayer.schemas import GOLD, SILVER
+
 _HERE = files(__package__)
 
+LAYER_TABLES = (*SILVER, *GOLD, "customer_rows", "sales_star")
+
 
 def available() -> list[str]:
-    return sorted(
-        p.name[: -len(".sql")]
-        for p in _HERE.iterdir()
-        if p.name.endswith(".sql") and p.name != "warehouse_layers.sql"
-    )
+    return sorted(p.name.removesuffix(".sql") for p in _HERE.iterdir() if p.name.endswith(".sql"))
 
 
 def reference_sql(name: str) -> str:
-    """A complete statement for query ``name`` over the raw tables."""
-    prelude = (_HERE / "warehouse_layers.sql").read_text()
-    body = (_HERE / f"{name}.sql").read_text().strip().rstrip(";")
-    return f"WITH {_strip_comments(prelude)}\nSELECT * FROM (\n{body}\n) AS result"
+    return (_HERE / f"{name}.sql").read_text().strip().rstrip(";")
 
 
-def _strip_comments(sql: str) -> str:
-    return "\n".join(line for line in sql.splitlines() if not line.lstrip().startswith("--"))
+def layers_read(name: str) -> list[str]:
+    """The clean and dimensional tables that a statement reads."""
+    return [t for t in LAYER_TABLES if re.search(rf"(FROM|JOIN)\s+{t}\b", reference_sql(name))]
