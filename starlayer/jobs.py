@@ -147,6 +147,10 @@ def leftover_prefix_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.leftover_prefix_keys(open_warehouse(spark, source_dir))
 
 
+def ordered_quality_listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.ordered_quality_listings(open_warehouse(spark, source_dir))
+
+
 def code_mapping_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.code_mapping_audit(open_warehouse(spark, source_dir))
 

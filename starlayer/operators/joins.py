@@ -1,7 +1,7 @@
 """Joins: enrichment, surrogate-key lookup, semi and anti joins.
 
-Broadcasting is decided by :func:`broadcast_if_small`, which counts the side
-first; a side over the limit takes a shuffle join instead.
+Catalogues are broadcast by :func:`broadcast_if_small`, which measures them
+first. Sides that grow with the business carry no hint.
 """
 
 from __future__ import annotations
@@ -11,14 +11,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows up to which a lookup side may be broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Size up to which a catalogue is sent to every task.
+BROADCAST_BYTES = 64 << 20
+_ROW_BYTES = 32
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``limit`` rows."""
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """``df`` marked for broadcast when it takes at most ``limit`` bytes; beyond
+    that Spark joins it by shuffle. Measuring gathers one number per task."""
+    widths = [F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) + 8 for c in df.columns]
+    size = df.agg(F.sum(sum(widths, F.lit(_ROW_BYTES)))).head()[0] or 0
+    return F.broadcast(df) if size <= limit else df
 
 
 def enrich_left(

@@ -24,7 +24,7 @@ from starlayer.plans.warehouse import DEFAULT_AS_OF, Warehouse
 from starlayer.schemas import BRONZE, BRONZE_TABLES, GOLD, SILVER
 from starlayer.sources import delivery
 from starlayer.sources.catalog import TableStore, new_run_id
-from starlayer.sources.raw import RawTables
+from starlayer.sources.raw import RawTables, conform_by_position
 
 BRONZE_LAYER, SILVER_LAYER, GOLD_LAYER = "bronze", "silver", "gold"
 
@@ -43,13 +43,6 @@ def run_load_ts(run_id: str) -> dt.datetime:
     return dt.datetime.strptime(run_id[:14], "%Y%m%d%H%M%S").replace(tzinfo=dt.timezone.utc)
 
 
-def conform_by_position(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Binds columns by position to the declared names and types."""
-    if len(df.columns) != len(schema.fields):
-        raise ValueError(f"expected {len(schema.fields)} columns, got {len(df.columns)}")
-    return df.select(*[F.col(c).cast(f.dataType).alias(f.name) for c, f in zip(df.columns, schema.fields)])
-
-
 class LoadRun:
     """One run's loads against a store: timing, logging and resuming."""
 

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from starlayer import functions as SF
 from starlayer.operators import checks as Q
-from starlayer.operators.joins import broadcast_if_small, unmatched_rows
-from starlayer.operators.keys import superseded_rows
-from starlayer.operators.profile import distinct_values, duplicate_keys, mapping_audit, melt_columns, row_counts, union_all
+from starlayer.operators.joins import unmatched_rows
+from starlayer.operators.keys import superseded_rows, surrogate_keys
+from starlayer.operators.profile import distinct_values, duplicate_keys, mapping_audit, melt_columns, row_counts, sorted_listing, union_all
 from starlayer.plans import silver as S
 from starlayer.plans.warehouse import Warehouse
 from starlayer.schemas import BRONZE, MAX_STRING_CHARS, SILVER, string_columns
@@ -167,13 +167,13 @@ def surrogate_key_duplicates(wh: Warehouse) -> DataFrame:
     return cust.unionByName(prod)
 
 
-def _fact_with_reach(wh: Warehouse) -> DataFrame:
-    fact = Q.absent_key(wh.fact_sales, "product_key", wh.dim_products, "product_key", "_no_product")
+def _with_reach(facts: DataFrame, wh: Warehouse) -> DataFrame:
+    fact = Q.absent_key(facts, "product_key", wh.dim_products, "product_key", "_no_product")
     return Q.absent_key(fact, "customer_key", wh.dim_customers, "customer_key", "_no_customer")
 
 
 def star_integrity_violations(wh: Warehouse) -> DataFrame:
-    flagged = _fact_with_reach(wh)
+    flagged = _with_reach(wh.fact_sales, wh)
     missing = (
         F.when(F.col("_no_product") & F.col("_no_customer"), "both")
         .when(F.col("_no_product"), "product")
@@ -244,8 +244,14 @@ def gold_quality_report(wh: Warehouse) -> DataFrame:
     def dup_count(df: DataFrame, key: str, rule: str) -> DataFrame:
         return duplicate_keys(df, [key]).agg(F.count(F.lit(1)).alias(rule))
 
-    flagged = _fact_with_reach(wh).agg(
-        _count_if(F.col("_no_product"), "missing_product"), _count_if(F.col("_no_customer"), "missing_customer")
+    # Counted by key pair first: a customer with outsized sales is few rows in the joins.
+    pairs = wh.fact_sales.groupBy("product_key", "customer_key").agg(F.count(F.lit(1)).alias("_facts"))
+
+    def facts_where(flag: str, rule: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col(flag), F.col("_facts"))), F.lit(0)).alias(rule)
+
+    flagged = _with_reach(pairs, wh).agg(
+        facts_where("_no_product", "missing_product"), facts_where("_no_customer", "missing_customer")
     )
     parts = [
         _report_rows("dim_customers", dup_count(wh.dim_customers, "customer_key", "customer_key_unique"), ["customer_key_unique"]),
@@ -257,6 +263,45 @@ def gold_quality_report(wh: Warehouse) -> DataFrame:
     return union_all(parts).withColumn("passed", F.col("violations") == 0)
 
 
+def ordered_quality_listings(wh: Warehouse) -> DataFrame:
+    """Every violation and value domain of the clean layer, numbered from 1 in
+    each listing, for people to work through. Listings are ordered by their
+    key columns, numbers and dates by value, NULLs first."""
+    listings = [
+        ("key_violations", key_violations(wh), ["table_name", "key_value"], "row_count"),
+        ("whitespace_violations", whitespace_violations(wh), ["table_name", "column_name", "value"], "row_count"),
+        ("cost_violations", cost_violations(wh), ["prd_id"], None),
+        ("raw_date_violations", raw_date_violations(wh), ["column_name", "bad_value"], "row_count"),
+        ("measure_violations", measure_violations(wh), ["sls_sales", "sls_quantity", "sls_price"], "lines"),
+        ("birthdate_violations", birthdate_violations(wh), ["bdate"], "row_count"),
+        ("orphan_references", orphan_references(wh), ["relation", "child_key"], "row_count"),
+        ("column_domains", column_domains(wh), ["table_name", "column_name", "value"], "row_count"),
+    ]
+
+    def sortable(df: DataFrame, name: str) -> Column:
+        """One type for all keys: numbers and days since 1970 before text."""
+        kind = dict(df.dtypes)[name]
+        number = F.unix_date(name) if kind == "date" else F.lit(None) if kind == "string" else F.col(name)
+        return F.struct(number.cast("bigint").alias("number"), (F.col(name) if kind == "string" else F.lit(None).cast("string")).alias("text"))
+
+    rows = union_all(
+        [
+            df.select(
+                _lit_str(name).alias("listing"),
+                F.array(*[sortable(df, k) for k in keys]).alias("_order"),
+                F.array(*[F.col(k).cast("string") for k in keys]).alias("entry"),
+                (F.col(count) if count else F.lit(1)).cast("bigint").alias("row_count"),
+            )
+            for name, df, keys, count in listings
+        ]
+    )
+    numbered = surrogate_keys(rows, [F.col("listing"), F.col("_order")], "_number")
+    first = numbered.groupBy("listing").agg(F.min("_number").alias("_first"))
+    placed = numbered.join(F.broadcast(first), "listing")  # one row per listing
+    listed = placed.select("listing", (F.col("_number") - F.col("_first") + 1).alias("position"), "entry", "row_count")
+    return sorted_listing(listed, ["listing", "position"])
+
+
 # profiles and audits
 def column_domains(wh: Warehouse) -> DataFrame:
     picks = [
@@ -353,10 +398,10 @@ def customer_lookup(wh: Warehouse, ids: DataFrame) -> DataFrame:
     sales lines refer to each."""
     r = wh.raw
     wanted = ids.select(F.col(ids.columns[0]).cast("bigint").alias("cust_id")).where(F.col("cust_id").isNotNull()).distinct()
-    recs = r.crm_cust_info.join(broadcast_if_small(wanted), "cust_id", "left_semi")
+    recs = r.crm_cust_info.join(wanted, "cust_id", "left_semi")
     demo = r.erp_cust_az12.groupBy(SF.strip_prefix("cid", S.ERP_CUSTOMER_PREFIX).alias("_num")).agg(F.count(F.lit(1)).alias("demographic_rows"))
     loc = r.erp_loc_a101.groupBy(SF.remove_separators("cid").alias("_num")).agg(F.count(F.lit(1)).alias("location_rows"))
-    sales = r.crm_sales_details.join(broadcast_if_small(wanted.withColumnRenamed("cust_id", "sls_cust_id")), "sls_cust_id", "left_semi")
+    sales = r.crm_sales_details.join(wanted.withColumnRenamed("cust_id", "sls_cust_id"), "sls_cust_id", "left_semi")
     lines = sales.groupBy(F.col("sls_cust_id").alias("_id")).agg(F.count(F.lit(1)).alias("sales_lines"))
     out = (
         recs.join(demo, recs["cst_key"] == demo["_num"], "left").drop("_num")

@@ -129,25 +129,10 @@ def lines_per_customer_row(lines: DataFrame, customers: DataFrame, attrs: list[s
     key add up to. Totals of ids that match no dimension row keep NULL key and
     attributes. Only the per-id totals reach the join.
     """
-    from starlayer.operators.joins import broadcast_if_small
-
     keys = ["sls_cust_id"] + (["sls_ord_num"] if by_order else [])
     per = lines.groupBy(*keys).agg(_sum("sls_sales").alias("sales"), _sum("sls_quantity").alias("qty"))
     dim = customers.select("customer_key", F.col("customer_id").alias("_id"), *attrs)
-    kept = ["customer_key", *attrs, *keys[1:], "sales", "qty"]
-    matched = dim.join(per, dim["_id"] == per["sls_cust_id"]).select(*kept)
-    lost_ids = per.select(F.col("sls_cust_id").alias("_lost")).distinct().join(
-        dim.select("_id").distinct(), F.col("_lost") == F.col("_id"), "left_anti"
-    )
-    lost = per.join(broadcast_if_small(lost_ids), per["sls_cust_id"].eqNullSafe(F.col("_lost")), "left_semi")
-    unmatched = lost.select(
-        F.lit(None).cast("bigint").alias("customer_key"),
-        *[F.lit(None).cast(customers.schema[a].dataType).alias(a) for a in attrs],
-        *keys[1:],
-        "sales",
-        "qty",
-    )
-    return matched.unionByName(unmatched)
+    return per.join(dim, per["sls_cust_id"] == dim["_id"], "left").select("customer_key", *attrs, *keys[1:], "sales", "qty")
 
 
 def sales_by_gender_marital_from_lines(lines: DataFrame, customers: DataFrame) -> DataFrame:
@@ -287,9 +272,8 @@ def customer_report_from_lines(lines: DataFrame, customers: DataFrame, as_of: dt
     shuffle instead of every line. Each dimension row then takes its id's
     totals, which is what the fact's lines of that key add up to. Lines of
     ids that match no dimension row (NULL ids included) form the NULL-key
-    row; the set of such ids is broadcast when small.
+    row.
     """
-    from starlayer.operators.joins import broadcast_if_small
 
     def totals(df: DataFrame, *keys) -> DataFrame:
         return df.groupBy(*keys).agg(
@@ -306,7 +290,7 @@ def customer_report_from_lines(lines: DataFrame, customers: DataFrame, as_of: dt
     known_ids = dim.select("_id").distinct()
     lost_ids = per_id.select("sls_cust_id").join(known_ids, F.col("sls_cust_id") == F.col("_id"), "left_anti")
     lost_lines = lines.join(
-        broadcast_if_small(lost_ids.withColumnRenamed("sls_cust_id", "_lost")),
+        lost_ids.withColumnRenamed("sls_cust_id", "_lost"),
         F.col("sls_cust_id").eqNullSafe(F.col("_lost")),
         "left_semi",
     )

@@ -41,15 +41,24 @@ def conform_schema(df: DataFrame, schema: T.StructType, max_chars: int | None =
     return df.select(*cols)
 
 
+def conform_by_position(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Binds columns by position to the declared names and types."""
+    if len(df.columns) != len(schema.fields):
+        raise ValueError(f"expected {len(schema.fields)} columns, got {len(df.columns)}")
+    # Positional names first, as a file may repeat or swap the declared ones.
+    placed = df.toDF(*[f"_{i}" for i in range(len(df.columns))])
+    return placed.select(*[F.col(f"_{i}").cast(f.dataType).alias(f.name) for i, f in enumerate(schema.fields)])
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One raw table stored as ``<folder>/<name>.parquet``, conformed to its
-    bronze schema when it has one."""
+    """One raw table stored as ``<folder>/<name>.parquet``. An extract's columns
+    are bound by position to its bronze schema, whatever the file calls them."""
     path = f"{folder.rstrip('/')}/{name}.parquet"
-    schema = BRONZE.get(name) or DELIVERY_SCHEMAS.get(name)
-    if schema is None:
-        return spark.read.parquet(path)
-    # The declared schema spares a footer-reading pass over the files.
-    return conform_schema(spark.read.schema(schema).parquet(path), schema)
+    if name in BRONZE:
+        return conform_by_position(spark.read.parquet(path), BRONZE[name])
+    if name in DELIVERY_SCHEMAS:
+        return conform_schema(spark.read.schema(DELIVERY_SCHEMAS[name]).parquet(path), DELIVERY_SCHEMAS[name])
+    return spark.read.parquet(path)
 
 
 @dataclass(frozen=True)

@@ -94,3 +94,17 @@ def test_code_mapping_audit(warehouse):
         ("gen", "m", "MALE", 1), ("gen", "Female ", "FEMALE", 1),
         ("cntry", " DE ", "Germany", 1), ("cntry", "", "n/a", 1),
     }
+
+
+def test_listings_are_numbered_in_key_order(spark, warehouse):
+    rows = quality.ordered_quality_listings(warehouse).collect()
+    assert [(r["listing"], r["position"]) for r in rows] == sorted((r["listing"], r["position"]) for r in rows)
+    found = {}
+    for r in rows:
+        found.setdefault(r["listing"], []).append((r["position"], r["entry"], r["row_count"]))
+    assert found["measure_violations"] == [(1, ["3", "1", None], 1)]
+    assert found["raw_date_violations"] == [(1, ["sls_order_dt", None], 1)]
+    domains = [entry for _, entry, _ in found["column_domains"]]
+    assert [p for p, _, _ in found["column_domains"]] == list(range(1, len(domains) + 1))
+    assert domains == sorted(domains, key=lambda e: [(v is not None, v or "") for v in e])
+    assert domains[:2] == [["dim_customers", "country", "Germany"], ["dim_customers", "country", "n/a"]]

@@ -179,3 +179,12 @@ def test_refresh_drops_deliveries_and_each_kind_keeps_its_quarantine(spark, smal
     assert store.table("bronze", "crm_sales_details").count() > before
     loads.bronze_load(loads.LoadRun(store), raw)
     assert store.table("bronze", "crm_sales_details").count() == before
+
+
+def test_extract_columns_bind_by_position(spark, scratch_dir):
+    rows = spark.createDataFrame([("AW1", "US")], "customer string, cid string")
+    rows.write.parquet(f"{scratch_dir}/erp_loc_a101.parquet")
+    rows.withColumn("more", rows["cid"]).write.parquet(f"{scratch_dir}/wide/erp_loc_a101.parquet")
+    assert [tuple(r) for r in read_table(spark, scratch_dir, "erp_loc_a101").select("cid", "cntry").collect()] == [("AW1", "US")]
+    with pytest.raises(ValueError):
+        read_table(spark, f"{scratch_dir}/wide", "erp_loc_a101")
