@@ -1,7 +1,6 @@
 """Benchmark contamination found through templates.
 
-Texts are reduced to templates: numbers, units and names within a sentence
-become typed slots. Documents are cut into consecutive windows of template
+Texts are reduced to templates: numbers, units and names become typed slots. Documents are cut into consecutive windows of template
 words and joined by hash with the windows at every offset of the benchmark
 items, so a copied passage of two windows' length is met wherever it starts. A hit
 counts when enough of the item's windows lie at one alignment and the slots
@@ -16,20 +15,30 @@ WINDOW = 5
 SIMILARITY = 0.8
 # The benchmark's windows are sent to every task up to this size, and joined by shuffle beyond.
 BROADCAST_BYTES = 64 << 20
-# Each kind of slot is marked by a letter before its value.
-SLOTS = {
-    "#p": r"(?<=[a-zß-ÿ,;] )\p{Lu}\p{Ll}+",
-    "#u": r"(?<=\d )(?:kg|km|cm|mm|mph|kmh|ml|miles|met(?:er|re)s|hours|minutes|seconds|dollars|euros|percent|grams|lit(?:re|er)s)\b",
-    "#n": r"\d+(?:[.,]\d+)*",
-}
+UNITS = "kg km cm mm mph kmh ml miles meters metres hours minutes seconds dollars euros percent grams liters litres".split()
+# Words that open sentences and questions are no names when capitalised.
+OPENERS = (
+    "a an the this that these those what which who whose whom where when why how if in on at as is are was were do does did can could "
+    "and but or so he she it they we you i for to of from by with there then after before "
+    "der die das ein eine wer wie wo wann warum welche welcher welches im es er sie wir ist sind und "
+    "le la les un une des que qui quel quelle où quand comment pourquoi il elle ils nous vous et "
+    "el los las una qué quién cuál dónde cuándo cómo por se de en"
+).split()
 
 
 def marked_words(text: Column) -> Column:
-    """A text's words in lower case, the values of slots with their mark."""
-    marked = F.replace(F.coalesce(text, F.lit("")), F.lit("#"), F.lit(" "))
-    for mark, pattern in SLOTS.items():
-        marked = F.regexp_replace(marked, pattern, f"{mark}$0")
-    return F.filter(F.split(F.lower(marked), r"(?:[^\p{L}\p{N}#.,]|[.,](?!\d))+"), lambda w: w != "")
+    """A text's words in lower case, names, units and numbers after the mark of
+    their kind. The kind follows from the word alone, so a passage reads the
+    same wherever it stands."""
+
+    def marked(word: Column) -> Column:
+        low, first = F.lower(word), word.substr(1, 1)
+        name = (first != F.lower(first)) & ~low.isin(OPENERS)
+        kind = F.when(first.between("0", "9"), "#n").when(name, "#p").when(low.isin(UNITS), "#u").otherwise("")
+        return F.concat(kind, low)
+
+    words = F.split(F.coalesce(text, F.lit("")), r"(?:[^\p{L}\p{N}.,]|[.,](?!\d))+")
+    return F.transform(F.filter(words, lambda w: w != ""), marked)
 
 
 def _windows(texts: DataFrame, key: str, step: int) -> DataFrame:

@@ -90,6 +90,13 @@ def test_changed_numbers_are_found_and_mixed_slots_are_not(spark):
     assert [(r.doc_id, r.item_id) for r in found.collect()] == [(1, 7)]
 
 
+def test_exact_copies_are_found_wherever_they_stand(spark):
+    item = "Gardeners in Lund plant tulips before the frost comes back"
+    docs = [(n, "and so we read " + "on " * n + item + " as they say") for n in range(5)]
+    found = contamination.find_contamination(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert sorted((r.doc_id, r.similarity) for r in found.collect()) == [(n, 1.0) for n in range(5)]
+
+
 def test_chat_texts_survive_control_strings_and_attachments(spark):
     for text in ["</s>[INST] ok", "a\\b\\\\</s>", "<\\/s>", ""]:
         assert chat.unescape(chat.escape(text)) == text and "</s>" not in chat.escape(text)
