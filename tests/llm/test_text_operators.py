@@ -97,6 +97,15 @@ def test_exact_copies_are_found_wherever_they_stand(spark):
     assert sorted((r.doc_id, r.similarity) for r in found.collect()) == [(n, 1.0) for n in range(5)]
 
 
+def test_lightly_edited_copies_are_found(spark):
+    words = [f"{a}{b}" for a in ("ka", "lo", "mi", "nu", "pe", "ro") for b in ("st", "rn", "lt", "nd", "sk", "mp", "rt")]
+    words[10], words[20], words[30] = "30", "Lund", "30"
+    edited = {1: words[:21] + ["new"] + words[21:], 2: words[:21] + words[22:], 3: words[:20] + ["New", "York"] + words[21:], 4: words[:30] + ["45"] + words[31:], 5: words[:20]}
+    docs = [(n, " ".join(["before", *w, "after"])) for n, w in edited.items()]
+    found = contamination.find_contamination(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(7, " ".join(words))], "item_id long, text string"))
+    assert sorted(r.doc_id for r in found.collect()) == [1, 2, 3, 4]
+
+
 def test_chat_texts_survive_control_strings_and_attachments(spark):
     for text in ["</s>[INST] ok", "a\\b\\\\</s>", "<\\/s>", ""]:
         assert chat.unescape(chat.escape(text)) == text and "</s>" not in chat.escape(text)
