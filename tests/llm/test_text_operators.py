@@ -97,6 +97,13 @@ def test_exact_copies_are_found_wherever_they_stand(spark):
     assert sorted((r.doc_id, r.similarity) for r in found.collect()) == [(n, 1.0) for n in range(5)]
 
 
+def test_short_items_are_found_wherever_they_stand(spark):
+    items = [(5, "Who painted the blue bridge?"), (6, "What is the capital of France?"), (8, "Why do cats purr when they are asleep?")]
+    docs = [(10 * i + n, "so " * n + text + " asked nobody") for i, text in items for n in range(5)]
+    found = contamination.find_contamination(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(10 * i + n, i) for i, _ in items for n in range(5)]
+
+
 def test_lightly_edited_copies_are_found(spark):
     words = [f"{a}{b}" for a in ("ka", "lo", "mi", "nu", "pe", "ro") for b in ("st", "rn", "lt", "nd", "sk", "mp", "rt")]
     words[10], words[20], words[30] = "30", "Lund", "30"
