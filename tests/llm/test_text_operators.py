@@ -83,6 +83,20 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert (out[3], out[4], out[5]) == (rows[2][1], None, "clean")
 
 
+def test_personal_data_is_found_in_every_common_form(spark):
+    # Invented numbers: a well-known test card among other digits, telephone numbers and dates.
+    card = "4111 1111 1111 1111"
+    texts = [f"{card} 05/27", f"{card} 123", f"12 {card}", f"{card} {card}", "+1 555-123-4567", "(555) 123-4567", "555-123-4567", "31/12/1999", "12/31/1999", "31.12.1999", f"7 1999-12-31 {card}"]
+    keep = ["41/12/1999", "1234 5678 9012 3456"]
+    rows = list(enumerate([f"see {t} now" for t in texts + keep]))
+    out = dict(pseudonyms.pseudonymise(spark.createDataFrame(rows, "doc_id long, text string"), "k").collect())
+    shape = lambda s: "".join("0" if c.isdigit() else c for c in s)
+    for i, text in rows:
+        assert shape(out[i]) == shape(text) and (out[i] == text) == (i >= len(texts))
+        assert card not in out[i] and "1999-12-31" not in out[i]
+    assert out[0].endswith(" 05/27 now") and out[1].endswith(" 123 now") and out[2].startswith("see 12 ")
+
+
 def test_changed_numbers_are_found_and_mixed_slots_are_not(spark):
     item = "the red train left with 30 people and then 30 more got on before it came to the old town"
     docs = [(1, "so " + item.replace("30", "45")), (2, item.replace("30", "45", 1)), (3, "nothing of the kind is said here at all today"), (4, None)]
