@@ -6,7 +6,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlayer.llm import bpe, contamination, licences, pseudonyms, records, sharding, simhash, toxicity
+from starlayer.llm import bpe, contamination, licences, neighbours, pseudonyms, ranking, records, sharding, simhash, toxicity
 from starlayer.llm.texts import read_table
 from starlayer.session import scratch_path
 
@@ -66,3 +66,13 @@ def token_records(spark: SparkSession, folder: str) -> DataFrame:
     files = max(1, -(-docs.count() // RECORD_FILE_ROWS))
     written = records.write_token_records(docs, target, tokenizer_file(), END_ID, files)
     return records.read_token_records(written, target)
+
+
+def ranked_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 best documents for each benchmark item."""
+    return ranking.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    return neighbours.nearest_neighbours(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
