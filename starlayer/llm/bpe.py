@@ -5,12 +5,13 @@ be merged, so the text may be cut between them: the fragments are encoded
 independently and their ids joined. White space is such a place wherever no
 token holds any, which cuts a text into short pieces that recur all the time;
 each piece is cut further inside its words, and every piece and fragment is
-encoded once per task and then looked up.
+encoded once per worker process and then looked up.
 """
 
 import hashlib
 import json
 from collections.abc import Callable
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +22,7 @@ from tokenizers import Tokenizer, models
 
 from starlayer.llm.texts import text_function
 
-# Pieces remembered per task; beyond it the memory starts afresh, which costs time only.
+# Pieces remembered per process; beyond it the memory starts afresh, which costs time only.
 REMEMBERED = 600_000
 # str.split() cuts at these, the tokenizers' white space does not include them.
 _NOT_SPACE = "\x1c\x1d\x1e\x1f"
@@ -134,11 +135,17 @@ class FragmentEncoder:
         return " ".join(map(self.names.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
+@lru_cache(maxsize=1)
+def encoder_for(definition: str) -> FragmentEncoder:
+    """The process's encoder. Later tasks go on with the words it has learnt."""
+    return FragmentEncoder(definition)
+
+
 def encoder_factory(spark: SparkSession, tokenizer_file: str) -> Callable[[], FragmentEncoder]:
-    """Builds the encoder in a task. The definition, a file of fixed size, is
+    """Gives a task its encoder. The definition, a file of fixed size, is
     read here and sent to the executors, which need not see the file."""
     shared = spark.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
-    return lambda: FragmentEncoder(shared.value)
+    return lambda: encoder_for(shared.value)
 
 
 ENCODED_FIELDS = "n_tokens long, ids_sha256 string, decoded_sha256 string"
@@ -146,7 +153,8 @@ ENCODED_FIELDS = "n_tokens long, ids_sha256 string, decoded_sha256 string"
 
 def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFrame:
     """``docs`` with a binary column ``ids``: the token ids of each text as
-    little-endian unsigned 32-bit integers. A NULL or empty text has none."""
+    little-endian unsigned 32-bit integers, in place of an input column of that
+    name. A NULL or empty text has none."""
     factory = encoder_factory(docs.sparkSession, tokenizer_file)
 
     def prepare():

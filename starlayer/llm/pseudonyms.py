@@ -3,8 +3,10 @@
 Card numbers, telephone numbers, IPv4 addresses, e-mail addresses, dates and
 long hexadecimal secrets are found by pattern, validated, and permuted by a
 Feistel network within their format: the same value gives the same pseudonym
-in every document, different values give different ones, and a card number
-keeps a right check digit. All work is done by SQL functions.
+in every document, different numbers and dates give different ones, and a card
+number keeps a right check digit. Names of e-mail addresses and secrets have no
+format to keep and are replaced by keyed hashes, cut to their length. All work is
+done by SQL functions.
 """
 
 from collections.abc import Callable
@@ -14,7 +16,8 @@ from pyspark.sql import functions as F
 
 ROUNDS = 10
 # One alternative per kind. Digits around a number rule it out.
-EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
+# Names start where no name letter precedes and are never cut short, so a long word is read once.
+EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 PHONE = (
     r"(?:\+\d{1,3}[ .-]?\(\d{1,4}\)(?:[ .-]?\d{2,4}){2,4}(?!\d)|\+\d{1,4}(?:[ .-]?\d{2,4}){2,5}(?!\d)"
     r"|\(\d{2,5}\)[ -]?\d{3,4}[ .-]?\d{3,4}(?!\d)|(?<!\d)(?<!\d[ .-])\d{3}[ .-]\d{3}[ .-]\d{4}(?![ .-]?\d))"
@@ -104,8 +107,9 @@ def phone_pseudonym(found: Column, key: str) -> Column:
 
 
 def date_pseudonym(found: Column, key: str) -> Column:
-    """Another day in the same notation; days that don't exist stay. The month
-    comes first only where the second number can't be one."""
+    """Another day in the same notation: without leading zeros where ``found``
+    has a single digit. Days that don't exist stay. The month comes first only
+    where the second number can't be one."""
     parts = F.split(found, "[/.-]")
     year_first, month_first = F.length(parts[0]) == 4, parts[1].cast("int") > 12
     padded = F.array_join(F.transform(parts, lambda p: F.when(F.length(p) == 1, F.concat(F.lit("0"), p)).otherwise(p)), "-")
@@ -116,7 +120,14 @@ def date_pseudonym(found: Column, key: str) -> Column:
     moved = feistel(F.floor(day / DAY_HALVES[1]), day % DAY_HALVES[1], tuple(map(F.lit, DAY_HALVES)), key, "date")
     date = F.date_add(F.lit(FIRST_DAY).cast("date"), (moved["a"] * DAY_HALVES[1] + moved["b"]).cast("int"))
     mark = F.regexp_extract(found, "[/.-]", 0)
-    written = F.when(year_first, F.date_format(date, "yyyy-MM-dd")).when(month_first, F.date_format(date, "MM-dd-yyyy")).otherwise(F.date_format(date, "dd-MM-yyyy"))
+    short = F.exists(parts, lambda p: F.length(p) == 1)
+
+    def written(year: str, month: str, day: str) -> Column:
+        return F.when(year_first, F.date_format(date, f"{year}-{month}-{day}")).when(month_first, F.date_format(date, f"{month}-{day}-{year}")).otherwise(
+            F.date_format(date, f"{day}-{month}-{year}")
+        )
+
+    written = F.when(short, written("yyyy", "M", "d")).otherwise(written("yyyy", "MM", "dd"))
     return F.coalesce(F.replace(written, F.lit("-"), mark), found)
 
 

@@ -2,6 +2,7 @@
 DataFrame with one row per document or conversation."""
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +22,9 @@ def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
 
 
 def pseudonym_key() -> str:
-    """The secret under which pseudonyms are made, from the environment."""
-    return os.environ.get("PSEUDONYM_KEY", "unset")
+    """The secret under which pseudonyms are made, from ``PSEUDONYM_KEY``. Where
+    none is set, one is drawn: pseudonyms then link the documents of this run only."""
+    return os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32)
 
 
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:

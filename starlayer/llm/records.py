@@ -19,13 +19,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlayer.llm.bpe import encoder_factory
-from starlayer.llm.texts import ordered_ranges
 from starlayer.session import checkpoint_dir
 
 HEADER = struct.Struct("<QI")
 MASK_DELTA = 0xA282EAD8
 FILES = "range int, path string, width int, records long, ids long"
 READ_BATCH = 1000
+# Stands for a missing document id, which sorts first.
+NO_ID = -(2**63)
 
 
 def masked_checksum(data: bytes) -> int:
@@ -54,15 +55,17 @@ def read_record(stream) -> bytes:
 def write_token_records(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, files: int) -> DataFrame:
     """Writes every text's ids and ``end_id`` in ascending ``doc_id`` order to
     about ``files`` files under ``folder`` and returns the list of
-    :data:`FILES`. NULL texts count as empty; rows of equal ``doc_id`` follow each
-    other by text. ``folder`` is a URI that every executor can write to."""
+    :data:`FILES`. NULL texts count as empty; rows of equal ``doc_id``, and those
+    without one, which come first, follow each other by the hash of their text.
+    ``folder`` is a URI that every executor can write to."""
     checkpoint_dir(docs.sparkSession)
     factory = encoder_factory(docs.sparkSession, tokenizer_file)
+    order = ["doc_id", "mark"]
     ordered = (
-        docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-        .withColumn("range", ordered_ranges(docs, "doc_id", files))
-        .repartitionById(files, F.col("range"))
-        .sortWithinPartitions("doc_id", "text")
+        docs.select("doc_id", F.xxhash64("text").alias("mark"), F.coalesce("text", F.lit("")).alias("text"))
+        .repartitionByRange(files, *order)
+        .sortWithinPartitions(*order)
+        .select("doc_id", "text", F.spark_partition_id())
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,7 +84,7 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_file: str, end_i
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 found = np.frombuffer(encoder.encode(text.as_py()), "<u4").astype(f"<u{width}").tobytes()
                 offsets.append(data.tell())
-                data.write(frame(struct.pack("<q", -1 if doc is None else doc) + found + end))
+                data.write(frame(struct.pack("<q", NO_ID if doc is None else doc) + found + end))
                 ids += len(found) // width + 1
         if data is not None:
             data.close()
@@ -116,7 +119,8 @@ def read_token_records(files: DataFrame, folder: str) -> DataFrame:
                         for _ in range(min(left, READ_BATCH)):
                             payload = read_record(stream)
                             ids = np.frombuffer(payload, f"<u{file['width']}", offset=8).astype("<u4")
-                            rows.append((struct.unpack("<q", payload[:8])[0], start, len(ids), zlib.crc32(ids.tobytes())))
+                            doc = struct.unpack("<q", payload[:8])[0]
+                            rows.append((None if doc == NO_ID else doc, start, len(ids), zlib.crc32(ids.tobytes())))
                             start += len(ids)
                         left -= len(rows)
                         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names=["doc_id", "start", "n_tokens", "ids_crc32"])

@@ -4,18 +4,27 @@ Words are read letter by letter, each letter predicted from the five before
 it, so an insulting stem is known with any ending. The toxic and the ordinary
 model keep their own counts for the longest context and share the
 continuation counts of all shorter ones: an expression rare in both classes is
-as likely under either and says nothing. A text's evidence is the difference
-of both log-likelihoods, word by word, over the number of words.
+as likely under either and says nothing. A word's evidence is the difference
+of both log-likelihoods beyond what chance brings, and a text's evidence that of
+its words over their number.
+
+The model is a table in shared storage that grows with the labelled texts. Tasks
+read it slice by slice to look up the words they meet.
 """
 
 import re
+from functools import lru_cache
+from itertools import islice
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlayer.llm.texts import text_function
-from starlayer.session import checkpoint_dir
+from starlayer.llm.texts import batch_function, text_function
+from starlayer.session import checkpoint_dir, scratch_path
 
 ORDER = 6
 DISCOUNT = 0.75
@@ -24,15 +33,16 @@ PRIOR = 100.0
 # Evidence of a word up to this many nats is what chance brings, and is left out.
 CHANCE = 1.0
 START, END = "\x01", "\x02"
-# Places of the model table that is sent to the tasks: 2^21 less a few, a prime.
-# Of entries that share a place the one with most evidence stays.
-PLACES = 2_097_143
-LETTERS = 1021  # code points are counted modulo this to fit six in a long
+# Entries of the model that a task holds at a time.
+SLICE = 1 << 21
+# One odd multiplier per letter of a run; their weighted sum is the run's key.
+MULTIPLIERS = np.random.default_rng(6).integers(1 << 62, 1 << 63, ORDER, np.uint64) | np.uint64(1)
 # Labelled documents whose evidence sets the threshold.
 CALIBRATION_ROWS = 20_000
 # Labels are sent to every task up to this many rows of 16 bytes, and joined by shuffle beyond.
 BROADCAST_ROWS = 2_000_000
-REMEMBERED = 600_000
+# Words whose evidence a task remembers; beyond it the memory starts afresh, which costs time only.
+REMEMBERED = 300_000
 FOLDS = 5
 
 _WORD = re.compile(r"\w+")
@@ -68,14 +78,25 @@ def word_counts(labelled: DataFrame) -> DataFrame:
     )
 
 
-def _packed(gram: Column, length: int) -> Column:
-    """A run of letters as one number, the first letter lowest."""
-    parts = [(F.ascii(F.substring(gram, i + 1, 1)) % LETTERS + 1).cast("long") * F.lit(1 << 10 * i) for i in range(length)]
-    return sum(parts[1:], parts[0])
+def run_keys(letters: np.ndarray) -> np.ndarray:
+    """The key of every run of :data:`ORDER` letters, given as code points."""
+    n = max(0, len(letters) - ORDER + 1)
+    keys = np.zeros(n, np.uint64)
+    for i, multiplier in enumerate(MULTIPLIERS):
+        keys += letters[i : i + n].astype(np.uint64) * multiplier
+    return keys.view(np.int64)
+
+
+def _letters(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+
+
+def _keys_of_runs(runs: pa.Array) -> list[np.ndarray]:
+    return [run_keys(_letters("".join(run.as_py().decode() for run in runs)))[::ORDER]]
 
 
 def evidence_table(counts: DataFrame) -> DataFrame:
-    """``(key, evidence, weight)``: log-ratio of the toxic to the ordinary
+    """``(key, evidence)``: log-ratio of the toxic to the ordinary
     probability of the last letter of each run of six seen. What neither class
     has seen is left to the shared counts and so says nothing."""
     padded = F.concat(F.lit(START * (ORDER - 1)), "word", F.lit(END))
@@ -110,54 +131,77 @@ def evidence_table(counts: DataFrame) -> DataFrame:
         return (F.col(c) + PRIOR * pooled) / (F.col(f"s_{c}") + PRIOR)
 
     joined = top.join(contexts, "context").join(shared.select(F.col("gram").alias("rest"), "p"), "rest")
-    return joined.select(
-        _packed(F.col("gram"), ORDER).alias("key"),
-        F.log(likelihood("toxic") / likelihood("ordinary")).alias("evidence"),
-        both.alias("weight"),
-    )
+    key = batch_function(lambda: _keys_of_runs, "key long")(F.col("gram"))["key"]
+    return joined.select(key.alias("key"), F.log(likelihood("toxic") / likelihood("ordinary")).cast("float").alias("evidence"))
 
 
-def collect_model(table: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The evidence table as arrays of fixed length: keys and evidence."""
-    strength = F.struct(F.abs(F.col("evidence")) * F.log1p("weight"), "key")
-    kept = table.groupBy((F.col("key") % PLACES).cast("int").alias("place")).agg(
-        F.max_by(F.struct("key", F.col("evidence").cast("float").alias("evidence")), strength).alias("e")
-    )
-    rows = kept.select("place", "e.key", "e.evidence").toArrow()
-    keys, evidence = np.full(PLACES, -1, np.int64), np.zeros(PLACES, np.float32)
-    place = rows["place"].to_numpy()
-    keys[place], evidence[place] = rows["key"].to_numpy(), rows["evidence"].to_numpy()
-    return keys, evidence
+def write_model(table: DataFrame, folder: str) -> int:
+    """Writes the evidence table to ``folder`` in slices of about :data:`SLICE`
+    entries and returns their number."""
+    table = table.checkpoint()
+    slices = max(1, -(-table.count() // SLICE))
+    number = F.pmod("key", F.lit(slices)).cast("int")
+    table.withColumn("slice", number).repartitionById(slices, F.col("slice")).write.partitionBy("slice").parquet(folder)
+    return slices
+
+
+@lru_cache(maxsize=1)
+def read_slice(folder: str, number: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys of a slice and their evidence. Only the last slice read is
+    remembered, so a model of a single slice is read once."""
+    store, root = fs.FileSystem.from_uri(f"{folder}/slice={number}")
+    if store.get_file_info(root).type == fs.FileType.NotFound:
+        return np.zeros(1, np.int64), np.zeros(1, np.float32)
+    rows = pq.read_table(root, columns=["key", "evidence"], filesystem=store)
+    keys, evidence = rows["key"].to_numpy(), rows["evidence"].to_numpy()
+    order = np.argsort(keys)
+    return keys[order], evidence[order]
+
+
+class _Numbers(dict):
+    """Numbers words in the order in which they are first met."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        return number
 
 
 class WordEvidence:
-    """Evidence of each word, looked up letter by letter when first met."""
+    """Mean evidence per word of texts. New words of a batch are looked up
+    together, letter by letter."""
 
-    def __init__(self, keys: np.ndarray, evidence: np.ndarray):
-        self.known: dict[str, float] = {}
-        self.keys_at, self.evidence_at = keys, evidence
+    def __init__(self, folder: str, slices: int):
+        self.folder, self.slices = folder, slices
+        self.forget()
+
+    def forget(self) -> None:
+        self.numbers, self.evidence = _Numbers(), np.zeros(0)
 
     def learn(self, words: list[str]) -> None:
-        joined = "".join(START * (ORDER - 1) + w + END for w in words)
-        letters = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64) % LETTERS + 1
-        n = len(letters) - ORDER + 1
-        gram = sum(letters[i : i + n] << 10 * i for i in range(ORDER))
-        place = gram % PLACES
-        value = np.where(self.keys_at[place] == gram, self.evidence_at[place], 0)
         sizes = np.array([len(w) + ORDER for w in words])
         starts = np.cumsum(sizes) - sizes
+        keys, inverse = np.unique(run_keys(_letters("".join(START * (ORDER - 1) + w + END for w in words))), return_inverse=True)
+        value = np.zeros(len(keys))
+        for known, evidence in (read_slice(self.folder, i) for i in range(self.slices)):
+            at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+            value += np.where(known[at] == keys, evidence[at], 0)
         # The runs that reach into the next word's start are left out.
+        n = len(inverse)
         inside = np.arange(n) - np.repeat(starts, sizes)[:n] <= np.repeat(sizes, sizes)[:n] - ORDER
-        self.known.update(zip(words, np.maximum(np.add.reduceat(value * inside, starts) - CHANCE, 0).tolist()))
-
-    def mean(self, words: list[str]) -> float:
-        new = set(words).difference(self.known)
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = set(words)
+        found = np.add.reduceat(value[inverse] * inside, starts)
+        self.evidence = np.concatenate([self.evidence, np.maximum(found - CHANCE, 0)])
+
+    def means(self, texts: pa.Array) -> list[list[float]]:
+        if len(self.numbers) > REMEMBERED:
+            self.forget()
+        numbered = []
+        for text in texts:
+            words = words_of(text.as_py())
+            numbered.append(np.fromiter(map(self.numbers.__getitem__, words), np.int32, len(words)))
+        new = list(islice(self.numbers, len(self.evidence), None))
         if new:
-            self.learn(list(new))
-        return sum(map(self.known.__getitem__, words)) / max(1, len(words))
+            self.learn(new)
+        return [[float(self.evidence[words].mean()) if len(words) else 0.0 for words in numbered]]
 
 
 def fit_threshold(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
@@ -176,7 +220,8 @@ def fit_threshold(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """``docs`` with a column ``toxicity`` from 0 to 1 (likelier toxic).
+    """``docs`` with a column ``toxicity`` from 0 to 1 (likelier toxic), which
+    replaces an input column of that name.
 
     Labels are learnt only from documents whose ``crc32(doc_id) % 5`` is not
     0; of those, remainder 1 sets the threshold and the others are counted.
@@ -187,14 +232,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, known: DataFrame | None =
     spark = docs.sparkSession
     checkpoint_dir(spark)
     labelled = labelled_texts(docs if known is None else known, labels).withColumn("fold", fold_of(F.col("doc_id")))
-    model = collect_model(evidence_table(word_counts(labelled.where("fold > 1"))))
-    shared = spark.sparkContext.broadcast(model)
-
-    def prepare():
-        words = WordEvidence(*shared.value)
-        return lambda value: (words.mean(words_of(value)),)
-
-    measure = text_function(prepare, "evidence double")
+    folder = scratch_path(spark, "toxicity-model")
+    slices = write_model(evidence_table(word_counts(labelled.where("fold > 1"))), folder)
+    measure = batch_function(lambda: WordEvidence(folder, slices).means, "evidence double")
     rows = (
         labelled.where("fold = 1")
         .select("doc_id", measure(F.col("text"))["evidence"].alias("evidence"), (F.col("toxic") > 0).cast("double").alias("toxic"))

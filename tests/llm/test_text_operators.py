@@ -1,7 +1,9 @@
 """The text operators on small rows made up for the tests, odd ones included."""
 
+import hashlib
 import os
 import random
+import zlib
 
 import pytest
 from tokenizers import Tokenizer
@@ -97,6 +99,20 @@ def test_personal_data_is_found_in_every_common_form(spark):
     assert out[0].endswith(" 05/27 now") and out[1].endswith(" 123 now") and out[2].startswith("see 12 ")
 
 
+def test_dates_keep_their_notation(spark):
+    rows = list(enumerate(["3/4/1999", "03/04/1999", "1999-12-31", "5.6.2001"]))
+    out = dict(pseudonyms.pseudonymise(spark.createDataFrame(rows, "doc_id long, text string"), "k").collect())
+    day, month, year = out[0].split("/")
+    assert not (day + month).startswith("0") and out[1] == f"{int(day):02}/{int(month):02}/{year}" and out[3].count(".") == 2
+
+
+def test_very_long_words_take_linear_time(spark):
+    # One word of a million letters, as in texts that hold encoded images, and as many digits.
+    rows = [(1, "a" * 1_000_000), (2, "a1" * 500_000), (3, "7" * 1_000_000), (4, "x" * 1_000_000 + "@example.org")]
+    out = dict(pseudonyms.pseudonymise(spark.createDataFrame(rows, "doc_id long, text string"), "k").collect())
+    assert out[1] == rows[0][1] and out[2] == rows[1][1] and len(out[3]) == 1_000_000 and out[4].endswith("@example.org")
+
+
 def test_changed_numbers_are_found_and_mixed_slots_are_not(spark):
     item = "the red train left with 30 people and then 30 more got on before it came to the old town"
     docs = [(1, "so " + item.replace("30", "45")), (2, item.replace("30", "45", 1)), (3, "nothing of the kind is said here at all today"), (4, None)]
@@ -139,7 +155,12 @@ def test_records_round_trip_and_detect_damage(spark, odd, scratch_dir):
     target = f"file://{scratch_dir}/records"
     files = records.write_token_records(odd, target, TOKENIZER, 2, 2)
     found = sorted(records.read_token_records(files, target).collect(), key=lambda r: r.start)
-    assert [r.doc_id for r in found] == [1, 2, 3, 3, 4] and found[0].n_tokens == 1
+    assert [r.doc_id for r in found] == [1, 2, 3, 3, 4]
+    library, start = Tokenizer.from_file(TOKENIZER), 0
+    for r, (_, text, *_) in zip(found, ODD):
+        ids = [*library.encode(text or "", add_special_tokens=False).ids, 2]
+        assert (r.start, r.n_tokens, r.ids_crc32) == (start, len(ids), zlib.crc32(b"".join(i.to_bytes(4, "little") for i in ids)))
+        start += len(ids)
     path = files.head().path
     with open(path, "r+b") as file:
         file.seek(14)
@@ -159,11 +180,32 @@ def test_shards_are_near_equal_and_slots_gapless(spark):
 def test_fingerprints_share_what_texts_share():
     draw = random.Random(2)
     a, b = ("".join(draw.choices("abcdefgh ", k=4000)) for _ in range(2))
-    places = lambda f: [f[i : i + 4] for i in range(0, len(f), 4)]
-    same = lambda x, y: sum(p == q for p, q in zip(places(phrases.fingerprint(x.encode())), places(phrases.fingerprint(y.encode())))) / phrases.PLACES
+    same = lambda x, y: phrases.likeness(*[phrases.text_fingerprints([t]) for t in (x, y)])[0]
     assert same(a, a) == 1 and same(a, "shift" + a[:3000]) > 0.4 and same(a, b) < 0.1
 
 
+def test_fingerprints_do_not_depend_on_the_texts_around(monkeypatch):
+    draw = random.Random(6)
+    texts = ["", "a", "aa", "ab", "日本👍"] + ["".join(draw.choices("abc ", k=draw.randrange(400))) for _ in range(60)]
+    alone = [phrases.written(phrases.text_fingerprints([t]))[0] for t in texts]
+    monkeypatch.setattr(phrases, "LETTERS", 900)
+    assert phrases.written(phrases.text_fingerprints(texts)) == alone and alone[0] == "ffff" * phrases.PLACES
+
+
+@pytest.mark.parametrize("ids", [list(range(90)), [7], [None], [None, None, 3, 3, 5], []])
+def test_each_document_is_compared_with_the_next(spark, monkeypatch, ids):
+    draw = random.Random(9)
+    rows = [(i, draw.choice([None, "", "".join(draw.choices("abcde ", k=draw.randrange(300)))])) for i in ids]
+    edit = lambda text, following: text[: len(text) // 2] + following[:9]
+    found = phrases.compare_neighbours(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), edit).collect()
+    expected, ordered = [], sorted(((i, t or "") for i, t in rows), key=lambda r: (r[0] is not None, r[0] or 0, r[1]))
+    for (i, text), (_, following) in zip(ordered, ordered[1:] + ordered[:1]):
+        a, b, c = (phrases.text_fingerprints([t]) for t in (text, following, edit(text, following)))
+        digest = hashlib.sha256(edit(text, following).encode()).hexdigest()
+        expected.append((i, len(text), phrases.written(a)[0], phrases.likeness(a, b)[0], digest, phrases.written(c)[0], phrases.likeness(a, c)[0]))
+    assert sorted(map(tuple, found), key=repr) == sorted(expected, key=repr)
+
+
 def test_odd_and_empty_tables(spark, odd):
     labels = spark.createDataFrame([(3, 1), (None, 0)], "doc_id long, toxic int")
     items = spark.createDataFrame([(None, None)], "item_id long, text string")
