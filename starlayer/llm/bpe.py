@@ -3,31 +3,33 @@
 Two bytes that never stand together inside any token of a vocabulary can never
 be merged, so the text may be cut between them: the fragments are encoded
 independently and their ids joined. White space is such a place wherever no
-token holds any, which cuts a text into short pieces that recur all the time;
-each piece is cut further inside its words, and every piece and fragment is
-encoded once per worker process and then looked up.
+token holds any, and so is every place where the tokenizer parts words. Words recur
+all the time: each is cut further inside, encoded once per worker process and then
+looked up.
 """
 
 import hashlib
 import json
+import re
+import struct
+import unicodedata
 from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
 from starlayer.llm.texts import text_function
 
-# Pieces remembered per process; beyond it the memory starts afresh, which costs time only.
+# Words remembered per process; beyond it the memory starts afresh, which costs time only.
 REMEMBERED = 600_000
 # str.split() cuts at these, the tokenizers' white space does not include them.
 _NOT_SPACE = "\x1c\x1d\x1e\x1f"
 # Letters and marks that need no normalisation but lower case.
-_PLAIN = regex.compile(r"[!-~\u00c0-\u00ff]+")
+_PLAIN = re.compile(r"[ \t\n\r!-~\u00c0-\u00ff]*+")
 # Byte-level vocabularies write bytes that have no printable Latin-1 letter as U+0100 and on.
 _BYTE_LETTERS = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
 
@@ -37,6 +39,25 @@ def byte_letters(word: str) -> str:
     return word if word.isascii() else word.encode("utf-8").decode("latin-1").translate(_BYTE_LETTERS)
 
 
+def plain_pattern(pattern: str) -> str:
+    """``pattern`` for texts of plain letters only, its letter and number classes spelt out."""
+    for kind in "LN":
+        members = "".join(c for c in map(chr, range(256)) if unicodedata.category(c)[0] == kind)
+        pattern = pattern.replace(rf"[\p{{{kind}}}]", f"[{members}]").replace(rf"\p{{{kind}}}", members)
+    return pattern
+
+
+class Learnt(dict):
+    """Remembers what ``find`` gives for each key."""
+
+    def __init__(self, find: Callable[[str], bytes]):
+        self.find = find
+
+    def __missing__(self, key: str) -> bytes:
+        self[key] = value = self.find(key)
+        return value
+
+
 class FragmentEncoder:
     """Encodes texts to token ids, as little-endian unsigned 32-bit integers.
 
@@ -60,10 +81,9 @@ class FragmentEncoder:
         self.inside = models.BPE(vocab=model["vocab"], merges=merges)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.names = [self.tokenizer.id_to_token(i) for i in range(self.tokenizer.get_vocab_size())]
-        self.ends_word = np.array([n.endswith(suffix) for n in self.names])
-        self.word_pattern = regex.compile(described["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self.pieces: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
+        self.plain_words = re.compile(plain_pattern(described["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])).findall
+        self.words = Learnt(lambda word: self._encode_word(byte_letters(word)))
+        self.pieces = Learnt(self._encode_piece)
 
     def fragments(self, word: str) -> list[str]:
         """``word``, given in the vocabulary's byte letters, cut at every pair
@@ -77,7 +97,8 @@ class FragmentEncoder:
         """One word in byte letters, its fragments encoded independently."""
         *inner, last = self.fragments(word)
         ids = [t.id for f in inner for t in self.inside.tokenize(f)]
-        return np.array(ids + [t.id for t in self.last.tokenize(last)], "<u4").tobytes()
+        ids += [t.id for t in self.last.tokenize(last)]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _encode_piece(self, piece: str) -> bytes:
         """Any text without white space, by the tokenizer's own steps."""
@@ -86,46 +107,15 @@ class FragmentEncoder:
         plain = self.tokenizer.normalizer.normalize_str(piece)
         return b"".join(self._encode_word(w) for w, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(plain))
 
-    def _learn_words(self, words: list[str]) -> None:
-        """Adds words in plain letters. Those without an inner cut are encoded
-        in one call and told apart by the tokens that end a word."""
-        spelt = {w: byte_letters(w) for w in words}
-        whole = [w for w, letters in spelt.items() if self.joined.issuperset(zip(letters, letters[1:]))]
-        ids = np.array(self.tokenizer.encode(" ".join(whole), add_special_tokens=False).ids, "<u4")
-        ends = np.flatnonzero(self.ends_word[ids]) + 1 if len(ids) else np.array([], int)
-        if len(ends) == len(whole):
-            data, bounds = ids.tobytes(), (4 * ends).tolist()
-            self.words.update(zip(whole, (data[a:b] for a, b in zip([0, *bounds], bounds))))
-        for word, letters in spelt.items():
-            if word not in self.words:
-                self.words[word] = self._encode_word(letters)
-
-    def _learn(self, pieces: set[str]) -> None:
-        split = {}
-        for piece in pieces:
-            if _PLAIN.fullmatch(piece) and not any(s in piece for s in self.special):
-                split[piece] = self.word_pattern.findall(piece.lower())
-            else:
-                self.pieces[piece] = self._encode_piece(piece)
-        new = {w for words in split.values() for w in words}.difference(self.words)
-        if new:
-            self._learn_words(list(new))
-        known = self.words
-        for piece, words in split.items():
-            self.pieces[piece] = known[words[0]] if len(words) == 1 else b"".join([known[w] for w in words])
-
     def encode(self, text: str) -> bytes:
+        if len(self.words) + len(self.pieces) > REMEMBERED:
+            self.words.clear()
+            self.pieces.clear()
         if any(c in text for c in _NOT_SPACE):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        pieces = text.split()
-        new = set(pieces).difference(self.pieces)
-        if new:
-            if len(self.pieces) + len(new) > REMEMBERED:
-                self.pieces.clear()
-                self.words.clear()
-                new = set(pieces)
-            self._learn(new)
-        return b"".join(map(self.pieces.__getitem__, pieces))
+        if _PLAIN.fullmatch(text) and not any(s in text for s in self.special):
+            return b"".join(map(self.words.__getitem__, self.plain_words(text.lower())))
+        return b"".join(map(self.pieces.__getitem__, text.split()))
 
     def decode(self, ids: bytes) -> str:
         """The tokens of ``ids`` in order, as the tokenizer joins them when it

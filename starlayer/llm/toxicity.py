@@ -43,6 +43,7 @@ CALIBRATION_ROWS = 20_000
 BROADCAST_ROWS = 2_000_000
 # Words whose evidence a task remembers; beyond it the memory starts afresh, which costs time only.
 REMEMBERED = 300_000
+LEARNT_TOGETHER = 1 << 17
 FOLDS = 5
 
 _WORD = re.compile(r"\w+")
@@ -68,11 +69,12 @@ def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def word_counts(labelled: DataFrame) -> DataFrame:
     """``(word, ordinary, toxic)``: how many texts of either class hold each word."""
     words = labelled.select(
-        text_function(lambda: lambda value: (sorted(set(words_of(value))),), "words array<string>")(F.col("text"))["words"].alias("words"),
+        F.split(text_function(lambda: lambda value: (" ".join(set(words_of(value))),), "words string")(F.col("text"))["words"], " ").alias("words"),
         (F.col("toxic") > 0).cast("long").alias("bad"),
     )
     return (
         words.select(F.explode("words").alias("word"), "bad")
+        .where("word != ''")
         .groupBy("word")
         .agg(F.sum(1 - F.col("bad")).alias("ordinary"), F.sum("bad").alias("toxic"))
     )
@@ -198,9 +200,9 @@ class WordEvidence:
         for text in texts:
             words = words_of(text.as_py())
             numbered.append(np.fromiter(map(self.numbers.__getitem__, words), np.int32, len(words)))
-        new = list(islice(self.numbers, len(self.evidence), None))
-        if new:
-            self.learn(new)
+        new = islice(self.numbers, len(self.evidence), None)
+        while some := list(islice(new, LEARNT_TOGETHER)):
+            self.learn(some)
         return [[float(self.evidence[words].mean()) if len(words) else 0.0 for words in numbered]]
 
 
