@@ -3,9 +3,9 @@ and the whole refresh, each table logged in the load log.
 
 Every table is written as a new version and published by repointing its
 view, so a failed or stopped load leaves the previous contents visible. The
-three gold tables are all written before any of their views is switched. A
-refresh given the run id of a stopped run resumes it: tables the log records
-as loaded in that run are not written again.
+three gold tables are written as one build and switched together. A refresh
+given the run id of a stopped run resumes it, in the same session or a later one:
+tables the log records as loaded in that run are not written again.
 """
 
 from __future__ import annotations
@@ -34,6 +34,9 @@ BATCH_COLUMN = "batch_id"
 BATCH_LOG = "delivery_batches"
 QUARANTINE = "delivery_quarantine"
 
+# The gold tables and where a publication holds their row counts.
+GOLD_ROWS = {"dim_customers": "customer_rows", "dim_products": "product_rows", "fact_sales": "sales_rows"}
+
 RESULT_SCHEMA = "table_name string, rows_written bigint"
 
 
@@ -53,7 +56,8 @@ class LoadRun:
         self.rows = store.written_rows(self.run_id)
 
     def load(self, layer: str, table: str, build: Callable[[], DataFrame], publish: bool = True) -> int:
-        if (layer, table) in self.done:
+        if (layer, table) in self.done and self.store.known(layer, f"{table}__v{self.run_id}"):
+            self.store.restore(layer, table)
             return self.rows[(layer, table)]
         start = time.monotonic()
         try:
@@ -83,9 +87,9 @@ def _create_delivery_table(store: TableStore, base: str, version: str) -> str:
     """An empty table for the rows delivered on top of one version of ``base``,
     so that a full refresh starts without them."""
     name = store.name(BRONZE_LAYER, f"{DELIVERY_TABLES[base]}__v{version}")
-    if not store.spark.catalog.tableExists(name):
-        schema = T.StructType(list(BRONZE[base].fields) + [T.StructField(BATCH_COLUMN, T.StringType())])
-        store.spark.createDataFrame([], schema).write.format("parquet").partitionBy(BATCH_COLUMN).saveAsTable(name)
+    schema = T.StructType(list(BRONZE[base].fields) + [T.StructField(BATCH_COLUMN, T.StringType())])
+    if not store.known(BRONZE_LAYER, f"{DELIVERY_TABLES[base]}__v{version}"):
+        store.write_batches(store.spark.createDataFrame([], schema), BRONZE_LAYER, f"{DELIVERY_TABLES[base]}__v{version}", BATCH_COLUMN)
     return name
 
 
@@ -135,43 +139,41 @@ def gold_buckets(spark) -> int | None:
     return int(value) if value else None
 
 
-def gold_build(run: LoadRun, as_of: dt.date = DEFAULT_AS_OF) -> list[tuple[str, int]]:
+def gold_build(run: LoadRun, as_of: dt.date = DEFAULT_AS_OF, batch: str | None = None) -> list[tuple[str, int]]:
     """Writes both dimensions, then the fact keyed by exactly those written
-    dimensions, and only then switches the three published names.
+    dimensions, and only then switches the three published names together.
+    ``batch`` names the delivery that the build takes in, for the record.
 
-    With ``starlayer.gold.buckets`` set, the fact and the customer dimension
-    are bucketed by customer key with that bucket count, so readers joining
-    or grouping them by customer need no shuffle; the product dimension is a
-    catalogue and is broadcast.
+    With ``starlayer.gold.buckets`` set when gold is first built, the fact and
+    the customer dimension are bucketed by customer key with that bucket count, so
+    readers joining or grouping them by customer need no shuffle; the product
+    dimension is a catalogue and is broadcast.
     """
-    store = run.store
-    if all((GOLD_LAYER, t) in run.done for t in GOLD):
-        return [(t, run.rows[(GOLD_LAYER, t)]) for t in GOLD]
-    wh = silver_warehouse(store, as_of, run_load_ts(run.run_id))
+    store, build = run.store, f"build_{run.run_id}"
     started = time.monotonic()
-    rows = {}
-    try:
-        buckets = gold_buckets(store.spark)
-        rows["dim_customers"] = store.write_version(
-            wh.dim_customers, GOLD_LAYER, "dim_customers", run.run_id, (buckets, "customer_key") if buckets else None
-        )
-        rows["dim_products"] = store.write_version(wh.dim_products, GOLD_LAYER, "dim_products", run.run_id)
-        dims_c = store.table(GOLD_LAYER, f"dim_customers__v{run.run_id}")
-        dims_p = store.table(GOLD_LAYER, f"dim_products__v{run.run_id}")
-        fact = gold.fact_sales(gold.star_rows(wh.silver_sales, dims_p, dims_c))
-        rows["fact_sales"] = store.write_version(
-            fact, GOLD_LAYER, "fact_sales", run.run_id, (buckets, "customer_key") if buckets else None
-        )
-    except Exception as exc:
-        for t in GOLD:
-            if t not in rows:
-                store.log(run.run_id, GOLD_LAYER, t, "failed", None, time.monotonic() - started, str(exc))
-        raise
-    for t in GOLD:
-        run.publish(GOLD_LAYER, t)
-    seconds = time.monotonic() - started
+    published = store.publications(GOLD_LAYER).where(F.col("build_id") == build).collect()
+    if published:
+        rows = {t: published[0][c] for t, c in GOLD_ROWS.items()}
+    else:
+        wh = silver_warehouse(store, as_of, run_load_ts(run.run_id))
+        rows = {}
+        try:
+            buckets = gold_buckets(store.spark)
+            by_customer = (buckets, "customer_key") if buckets else None
+            rows["dim_customers"] = store.write_version(wh.dim_customers, GOLD_LAYER, "dim_customers", build, by_customer, True)
+            rows["dim_products"] = store.write_version(wh.dim_products, GOLD_LAYER, "dim_products", build, None, True)
+            customers, products = (store.build(GOLD_LAYER, t, build) for t in ("dim_customers", "dim_products"))
+            fact = gold.fact_sales(gold.star_rows(wh.silver_sales, products, customers))
+            rows["fact_sales"] = store.write_version(fact, GOLD_LAYER, "fact_sales", build, by_customer, True)
+            store.publish_build(GOLD_LAYER, list(GOLD_ROWS), build, [rows[t] for t in GOLD_ROWS], batch)
+        except Exception as exc:
+            for t in GOLD:
+                reason = f"written but not published: {exc}" if t in rows else str(exc)
+                store.log(run.run_id, GOLD_LAYER, t, "failed", None, time.monotonic() - started, reason)
+            raise
     for t in GOLD:
-        run.record(GOLD_LAYER, t, rows[t], seconds)
+        if (GOLD_LAYER, t) not in run.done:
+            run.record(GOLD_LAYER, t, rows[t], time.monotonic() - started)
     return [(t, rows[t]) for t in GOLD]
 
 
@@ -214,7 +216,7 @@ def load_audit_log(store: TableStore) -> DataFrame:
 # deliveries
 def _loaded_batches(store: TableStore, base: str) -> DataFrame | None:
     log = delivery_table(store, base, BATCH_LOG)
-    return store.table(BRONZE_LAYER, log).select(BATCH_COLUMN) if store.exists(BRONZE_LAYER, log) else None
+    return store.table(BRONZE_LAYER, log).select(BATCH_COLUMN) if store.known(BRONZE_LAYER, log) else None
 
 
 def append_deliveries(store: TableStore, lines: DataFrame, kind: str) -> None:
@@ -240,7 +242,7 @@ def append_deliveries(store: TableStore, lines: DataFrame, kind: str) -> None:
 
 def ensure_bronze(store: TableStore, raw: RawTables, tables: tuple[str, ...]) -> None:
     """Loads the named bronze tables when the store has none yet."""
-    missing = [t for t in tables if not store.exists(BRONZE_LAYER, t)]
+    missing = [t for t in tables if not store.restore(BRONZE_LAYER, t)]
     if missing:
         run = LoadRun(store)
         for name in missing:
@@ -260,7 +262,7 @@ def customer_delivery_upsert(store: TableStore, raw: RawTables, lines: DataFrame
     customer id: ids the delivery touches are chosen again from all their
     raw records, delivered ones included; other ids keep their row."""
     ensure_bronze(store, raw, ("crm_cust_info",))
-    if not store.exists(SILVER_LAYER, "silver_customers"):
+    if not store.restore(SILVER_LAYER, "silver_customers"):
         run = LoadRun(store)
         run.load(SILVER_LAYER, "silver_customers", lambda: silver.silver_customers(store.table(BRONZE_LAYER, "crm_cust_info"), run_load_ts(run.run_id)))
     append_deliveries(store, lines, "customers")
@@ -274,3 +276,28 @@ def customer_delivery_upsert(store: TableStore, raw: RawTables, lines: DataFrame
     merged = kept.unionByName(updated)
     run.load(SILVER_LAYER, "silver_customers", lambda: merged)
     return store.table(SILVER_LAYER, "silver_customers").drop("dwh_create_date")
+
+
+def publish_deliveries(store: TableStore, raw: RawTables, series: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Publishes gold from the raw extracts, then anew with each delivery batch of
+    ``series`` in the order of their names, and returns all publications.
+
+    A batch's valid lines are added to bronze and the others quarantined. What was
+    published before is not repeated, so a stopped series goes on where it ended.
+    """
+    published = {r["batch"] for r in store.publications(GOLD_LAYER).select("batch").collect()}
+    if None not in published or not all(store.restore(BRONZE_LAYER, t) for t in BRONZE_TABLES):
+        run = LoadRun(store)
+        bronze_load(run, raw)
+        silver_load(run, as_of)
+        gold_build(run, as_of)
+    for batch in sorted(r[0] for r in series.select(delivery.batch_of("file_name")).distinct().collect()):
+        if batch not in published:
+            lines = series.where(delivery.batch_of("file_name") == batch)
+            for kind in delivery.FILE_KINDS:
+                append_deliveries(store, lines, kind)
+            run = LoadRun(store)
+            silver_load(run, as_of)
+            gold_build(run, as_of, batch)
+    history = store.publications(GOLD_LAYER)
+    return history.withColumn("is_current", F.col("run_number") == history.agg(F.max("run_number")).head()[0])

@@ -5,19 +5,26 @@ repoints a view named after the table, so a load that fails part-way leaves
 readers on the previous version. Appends of delivered batches go to a table
 partitioned by batch with dynamic partition overwrite: writing a batch again
 replaces it rather than adding it twice.
+
+Tables that must change together, such as a star's dimensions and fact, are kept
+with one partition per build. Their views read the build that the last row of the
+publication table names, so adding that one row switches all of them at once.
+
+Tables lie in folders named after them. A session whose catalog has forgotten one
+finds it there again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import time
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 LOG_SCHEMA = (
     "run_id string, layer string, table_name string, status string, rows_written bigint, "
@@ -27,6 +34,13 @@ LOG_SCHEMA = (
 
 VERSION_PROPERTY = "starlayer.version"
 
+BUILD_COLUMN = "build_id"
+PUBLICATIONS = "publications"
+PUBLICATION_SCHEMA = (
+    "run_number int, batch string, build_id string, previous_build_id string, published_at timestamp, "
+    "customer_rows bigint, product_rows bigint, sales_rows bigint"
+)
+
 
 def new_run_id() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S") + uuid.uuid4().hex[:8]
@@ -61,35 +75,69 @@ class TableStore:
     def table(self, layer: str, table: str) -> DataFrame:
         return self.spark.table(self.name(layer, table))
 
+    def folder(self, layer: str, table: str) -> str:
+        self.ensure_layer(layer)
+        return f"{self.spark.catalog.getDatabase(self.namespace(layer)).locationUri.rstrip('/')}/{table.lower()}"
+
+    def known(self, layer: str, table: str) -> bool:
+        """Whether a written table can be read. One that an earlier session
+        left in its folder is added to this session's catalog again."""
+        if self.exists(layer, table):
+            return True
+        target, folder = self.name(layer, table), self.folder(layer, table)
+        try:
+            self.spark.read.parquet(folder)
+        except AnalysisException:
+            return False
+        self.spark.sql(f"CREATE TABLE {target} USING parquet LOCATION '{folder}'")
+        if any(c.isPartition for c in self.spark.catalog.listColumns(target)):
+            self.spark.sql(f"MSCK REPAIR TABLE {target}")
+        return True
+
     # full refresh
     def write_version(
-        self, df: DataFrame, layer: str, table: str, version: str, bucket_by: tuple[int, str] | None = None
+        self, df: DataFrame, layer: str, table: str, version: str, bucket_by: tuple[int, str] | None = None, shared: bool = False
     ) -> int:
         """Writes ``df`` as a new version of ``table`` and returns its row
         count, observed during the write. Nothing is published yet. With
         ``bucket_by = (buckets, column)`` the table is bucketed and sorted on
         that column, so joins and aggregations on it by readers of tables
-        bucketed the same way need no shuffle."""
-        self.ensure_layer(layer)
-        target = self.name(layer, f"{table}__v{version}")
-        # A version is named after its run: what is there was left when this run stopped.
-        self.spark.sql(f"DROP TABLE IF EXISTS {target}")
+        bucketed the same way need no shuffle. A ``shared`` table keeps all its
+        versions as builds, for :meth:`publish_build`."""
         observed = Observation(f"rows_{uuid.uuid4().hex}")
-        try:
-            if bucket_by:
-                # Hash partitioning uses the bucket hash: one file per bucket.
-                df = df.repartition(bucket_by[0], bucket_by[1])
-            writer = df.observe(observed, F.count(F.lit(1)).alias("rows")).write.format("parquet").mode("errorifexists")
-            if bucket_by:
-                buckets, column = bucket_by
-                writer = writer.bucketBy(buckets, column).sortBy(column)
-            writer.saveAsTable(target)
-        except Exception:
-            # Drop only what this write created.
-            self.spark.sql(f"DROP TABLE IF EXISTS {target}")
-            raise
+        if bucket_by:
+            # Hash partitioning uses the bucket hash: one file per bucket.
+            df = df.repartition(bucket_by[0], bucket_by[1])
+        df = df.observe(observed, F.count(F.lit(1)).alias("rows"))
+        if shared:
+            self._write_partitions(df.withColumn(BUILD_COLUMN, F.lit(version)), layer, f"{table}__builds", BUILD_COLUMN, bucket_by)
+        else:
+            self._create(df, layer, f"{table}__v{version}", None, bucket_by)
         return int(observed.get["rows"])
 
+    def _create(self, df: DataFrame, layer: str, table: str, partition: str | None, bucket_by: tuple[int, str] | None) -> None:
+        # A version is named after its run: what its folder holds was left when this run stopped.
+        writer = df.write.format("parquet").mode("overwrite").option("path", self.folder(layer, table))
+        if partition:
+            writer = writer.partitionBy(partition)
+        if bucket_by:
+            writer = writer.bucketBy(*bucket_by).sortBy(bucket_by[1])
+        writer.saveAsTable(self.name(layer, table))
+
+    def _write_partitions(self, df: DataFrame, layer: str, table: str, partition: str, bucket_by: tuple[int, str] | None = None) -> None:
+        """Replaces the partitions present in ``df``. A table's buckets are
+        settled when it is first written."""
+        if not self.known(layer, table):
+            self._create(df, layer, table, partition, bucket_by)
+            return
+        target = self.name(layer, table)
+        previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        try:
+            df.select(*self.spark.table(target).columns).write.insertInto(target, overwrite=True)
+        finally:
+            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
     def publish(self, layer: str, table: str, version: str, extra_sources: Sequence[str] = ()) -> None:
         """Points the view ``table`` at a written version, plus any appended
         delivery tables whose rows belong to it."""
@@ -106,34 +154,47 @@ class TableStore:
         """The version a published table shows."""
         return self.spark.sql(f"SHOW TBLPROPERTIES {self.name(layer, table)} ('{VERSION_PROPERTY}')").head()["value"]
 
-    def full_refresh(self, df: DataFrame, layer: str, table: str, version: str) -> int:
-        rows = self.write_version(df, layer, table, version)
-        self.publish(layer, table, version)
-        return rows
+    # builds of several tables
+    def build(self, layer: str, table: str, build: str) -> DataFrame:
+        """One build of a shared table, published or not."""
+        return self.table(layer, f"{table}__builds").where(F.col(BUILD_COLUMN) == build).drop(BUILD_COLUMN)
+
+    def publications(self, layer: str) -> DataFrame:
+        """All builds published so far, in order of ``run_number``."""
+        if not self.known(layer, PUBLICATIONS):
+            self._create(self.spark.createDataFrame([], PUBLICATION_SCHEMA), layer, PUBLICATIONS, None, None)
+        return self.table(layer, PUBLICATIONS)
+
+    def publish_build(self, layer: str, tables: Sequence[str], build: str, rows: Sequence[int], batch: str | None = None) -> None:
+        """Switches the views of ``tables`` together to ``build``. Publishing a
+        build again changes nothing."""
+        last = self.publications(layer).orderBy(F.desc("run_number")).limit(1).collect()
+        for table in tables:
+            if not self.exists(layer, table):
+                columns = ", ".join(f"`{c}`" for c in self.table(layer, f"{table}__builds").columns if c != BUILD_COLUMN)
+                current = f"SELECT {BUILD_COLUMN} FROM {self.name(layer, PUBLICATIONS)} ORDER BY run_number DESC LIMIT 1"
+                self.spark.sql(
+                    f"CREATE VIEW {self.name(layer, table)} AS SELECT {columns} FROM {self.name(layer, f'{table}__builds')} WHERE {BUILD_COLUMN} = ({current})"
+                )
+        if self.publications(layer).where(F.col(BUILD_COLUMN) == build).isEmpty():
+            number, previous = (last[0]["run_number"], last[0][BUILD_COLUMN]) if last else (0, None)
+            now = dt.datetime.now(dt.timezone.utc)
+            row = [(number + 1, batch, build, previous, max(now, last[0]["published_at"].astimezone(dt.timezone.utc)) if last else now, *rows)]
+            self.append_rows(self.spark.createDataFrame(row, PUBLICATION_SCHEMA).coalesce(1), layer, PUBLICATIONS)
 
     # batch appends
     def write_batches(self, df: DataFrame, layer: str, table: str, batch_col: str) -> int:
         """Writes the batches present in ``df`` into ``table`` (partitioned by
         ``batch_col``), replacing any earlier copy of the same batches."""
-        self.ensure_layer(layer)
-        target = self.name(layer, table)
         observed = Observation(f"rows_{uuid.uuid4().hex}")
-        counted = df.observe(observed, F.count(F.lit(1)).alias("rows"))
-        if not self.spark.catalog.tableExists(target):
-            counted.write.format("parquet").partitionBy(batch_col).saveAsTable(target)
-        else:
-            previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-            try:
-                ordered = counted.select(*self.spark.table(target).columns)
-                ordered.write.insertInto(target, overwrite=True)
-            finally:
-                self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        self._write_partitions(df.observe(observed, F.count(F.lit(1)).alias("rows")), layer, table, batch_col)
         return int(observed.get.get("rows", 0))
 
     def append_rows(self, df: DataFrame, layer: str, table: str) -> None:
-        self.ensure_layer(layer)
-        df.write.format("parquet").mode("append").saveAsTable(self.name(layer, table))
+        if self.known(layer, table):
+            df.write.format("parquet").mode("append").saveAsTable(self.name(layer, table))
+        else:
+            self._create(df, layer, table, None, None)
 
     # load log
     def log_table(self) -> str:
@@ -142,15 +203,28 @@ class TableStore:
     def open_log(self) -> None:
         """Makes the load log known to this session's catalog, with the rows
         earlier sessions wrote to its folder."""
-        self.ensure_layer("audit")
-        folder = self.spark.catalog.getDatabase(self.namespace("audit")).locationUri
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.log_table()} ({LOG_SCHEMA}) USING parquet LOCATION '{folder}/load_log'")
+        if not self.known("audit", "load_log"):
+            self._create(self.spark.createDataFrame([], LOG_SCHEMA), "audit", "load_log", None, None)
 
     def log(self, run_id: str, layer: str, table: str, status: str, rows: int | None, seconds: float, error: str | None) -> None:
         self.open_log()
         row = [(run_id, layer, table, status, rows, max(0, int(seconds)), error, dt.datetime.now(dt.timezone.utc))]
         self.append_rows(self.spark.createDataFrame(row, LOG_SCHEMA), "audit", "load_log")
 
+    def restore(self, layer: str, table: str) -> bool:
+        """Whether ``table`` is published. Where this session's catalog has
+        forgotten it, its last loaded version is published again."""
+        if self.exists(layer, table):
+            return True
+        self.open_log()
+        loaded = (F.col("layer") == layer) & (F.col("table_name") == table) & (F.col("status") == "succeeded")
+        last = self.spark.table(self.log_table()).where(loaded).orderBy(F.desc("logged_at")).limit(1).collect()
+        if not last or not self.known(layer, f"{table}__v{last[0]['run_id']}"):
+            return False
+        deliveries = f"{table}_deliveries__v{last[0]['run_id']}"
+        self.publish(layer, table, last[0]["run_id"], [self.name(layer, deliveries)] if self.known(layer, deliveries) else [])
+        return True
+
     def succeeded(self, run_id: str) -> set[tuple[str, str]]:
         """(layer, table) loads already done in a run, for resuming it."""
         self.open_log()
@@ -171,13 +245,3 @@ class TableStore:
             .collect()
         )
         return {(r[0], r[1]): r[2] for r in done}
-
-
-class Timer:
-    def __enter__(self):
-        self.start = time.monotonic()
-        return self
-
-    def __exit__(self, *exc):
-        self.seconds = time.monotonic() - self.start
-        return False

@@ -11,15 +11,14 @@ from pyspark.sql import types as T
 from starlayer.schemas import BRONZE
 
 # Tables of delivered text, read with their declared schema as well.
-DELIVERY_SCHEMAS = {
-    "extract_lines": T.StructType(
-        [
-            T.StructField("file_name", T.StringType()),
-            T.StructField("line_no", T.LongType()),
-            T.StructField("line", T.StringType()),
-        ]
-    )
-}
+_LINES = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("line", T.StringType()),
+    ]
+)
+DELIVERY_SCHEMAS = {"extract_lines": _LINES, "delivery_series": _LINES}
 
 
 def conform_schema(df: DataFrame, schema: T.StructType, max_chars: int | None = None) -> DataFrame:
