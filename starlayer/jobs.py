@@ -8,10 +8,12 @@ table, check or report of it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlayer.plans import estimates, identity, loads, mining, quality, reports, segments
+from starlayer.plans import deliveries, estimates, identity, loads, mining, quality, recommendations, reports, segments
 from starlayer.plans.warehouse import Warehouse
 from starlayer.sources import delivery
 from starlayer.sources.catalog import TableStore
@@ -391,6 +393,23 @@ def customer_delivery_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     return loads.customer_delivery_upsert(_store(spark, source_dir), _raw(spark, source_dir), lines)
 
 
+def gold_publish_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which gold build each run published: a full refresh, then one run per
+    delivery batch. It has a warehouse of its own, which later runs continue."""
+    store = TableStore.for_source(spark, f"{source_dir.rstrip('/')}/published")
+    return loads.publish_deliveries(store, _raw(spark, source_dir), read_table(spark, source_dir, "delivery_series"))
+
+
+def stable_customer_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    series = read_table(spark, source_dir, "delivery_series")
+    return deliveries.stable_customer_keys(_store(spark, source_dir), _raw(spark, source_dir).crm_cust_info, series)
+
+
+def delivery_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    series = read_table(spark, source_dir, "delivery_series")
+    return deliveries.delivery_restatements(_raw(spark, source_dir).crm_sales_details, series)
+
+
 # streaming: each run streams the folder's table in a fresh checkpoint
 def streaming_silver_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     paths = StreamPaths.fresh(spark, "silver-sales")
@@ -449,3 +468,11 @@ def monthly_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_duplicate_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
     return identity.customer_duplicate_candidates(open_warehouse(spark, source_dir).customer_rows)
+
+
+# Purchases before this day are learnt from; later ones are left to judge the result.
+LEARN_UNTIL = dt.date(2024, 7, 1)
+
+
+def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return recommendations.recommend_products(open_warehouse(spark, source_dir).fact_sales, LEARN_UNTIL)

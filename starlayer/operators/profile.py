@@ -55,6 +55,17 @@ def melt_columns(df: DataFrame, cols: Sequence[str], name_col: str = "column_nam
     return df.select(F.inline(pairs))
 
 
+def column_profile(df: DataFrame, table: str, rows: int) -> DataFrame:
+    """``(table_name, column_name, rows_written, filled, distinct_values)``: how
+    many of a table's ``rows`` hold a value in each column, and how many different
+    ones. All columns are counted in one pass."""
+    counted = melt_columns(df, df.columns).where("value is not null").groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    found = counted.groupBy("column_name").agg(F.sum("n").alias("filled"), F.count(F.lit(1)).alias("distinct_values"))
+    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("filled", "distinct_values")]
+    return names.join(found, "column_name", "left").select(F.lit(table).alias("table_name"), "column_name", F.lit(rows).cast("bigint").alias("rows_written"), *counts)
+
+
 def union_all(parts: Sequence[DataFrame]) -> DataFrame:
     """Union by column name of one or more frames."""
     out = parts[0]

@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starlayer.operators.joins import broadcast_if_small
+from starlayer.operators.profile import column_profile, union_all
 from starlayer.plans import gold, quality, silver
 from starlayer.plans.warehouse import DEFAULT_AS_OF, Warehouse
 from starlayer.schemas import BRONZE, BRONZE_TABLES, GOLD, SILVER
 from starlayer.sources import delivery
 from starlayer.sources.catalog import TableStore, new_run_id
+from starlayer.sources.extracts import read_csv_extract
 from starlayer.sources.raw import RawTables, conform_by_position
 
 BRONZE_LAYER, SILVER_LAYER, GOLD_LAYER = "bronze", "silver", "gold"
@@ -57,7 +59,7 @@ class LoadRun:
 
     def load(self, layer: str, table: str, build: Callable[[], DataFrame], publish: bool = True) -> int:
         if (layer, table) in self.done and self.store.known(layer, f"{table}__v{self.run_id}"):
-            self.store.restore(layer, table)
+            restore(self.store, layer, table)
             return self.rows[(layer, table)]
         start = time.monotonic()
         try:
@@ -72,10 +74,7 @@ class LoadRun:
         return rows
 
     def publish(self, layer: str, table: str) -> None:
-        extra = []
-        if layer == BRONZE_LAYER and table in DELIVERY_TABLES:
-            extra = [_create_delivery_table(self.store, table, self.run_id)]
-        self.store.publish(layer, table, self.run_id, extra)
+        publish_version(self.store, layer, table, self.run_id)
 
     def record(self, layer: str, table: str, rows: int, seconds: float) -> None:
         self.store.log(self.run_id, layer, table, "succeeded", rows, seconds, None)
@@ -83,6 +82,24 @@ class LoadRun:
         self.rows[(layer, table)] = rows
 
 
+def publish_version(store: TableStore, layer: str, table: str, version: str) -> None:
+    extra = []
+    if layer == BRONZE_LAYER and table in DELIVERY_TABLES:
+        extra = [_create_delivery_table(store, table, version)]
+    store.publish(layer, table, version, extra)
+
+
+def restore(store: TableStore, layer: str, table: str) -> bool:
+    """Whether ``table`` is published. Where this session's catalog has
+    forgotten it, its last loaded version is published again."""
+    if store.exists(layer, table):
+        return True
+    version = store.last_version(layer, table)
+    if version:
+        publish_version(store, layer, table, version)
+    return version is not None
+
+
 def _create_delivery_table(store: TableStore, base: str, version: str) -> str:
     """An empty table for the rows delivered on top of one version of ``base``,
     so that a full refresh starts without them."""
@@ -108,6 +125,24 @@ def bronze_load(run: LoadRun, raw: RawTables) -> list[tuple[str, int]]:
     return out
 
 
+def csv_bronze_load(run: LoadRun, folder: str) -> DataFrame:
+    """Replaces the six bronze tables with the CSV extracts ``<table>.csv`` of
+    ``folder`` and profiles every loaded column.
+
+    A table whose extract can't be read keeps its previous contents. The others
+    are loaded all the same; then the first error is raised.
+    """
+    rows, errors = {}, []
+    for name in BRONZE_TABLES:
+        try:
+            rows[name] = run.load(BRONZE_LAYER, name, lambda name=name: read_csv_extract(run.store.spark, f"{folder.rstrip('/')}/{name}.csv", BRONZE[name]))
+        except Exception as exc:
+            errors.append(exc)
+    if errors:
+        raise errors[0]
+    return union_all([column_profile(run.store.table(BRONZE_LAYER, name), name, n) for name, n in rows.items()])
+
+
 def bronze_tables(store: TableStore) -> RawTables:
     return RawTables(**{name: store.table(BRONZE_LAYER, name) for name in BRONZE_TABLES})
 
@@ -214,9 +249,9 @@ def load_audit_log(store: TableStore) -> DataFrame:
 
 
 # deliveries
-def _loaded_batches(store: TableStore, base: str) -> DataFrame | None:
+def _loaded_batches(store: TableStore, base: str, kind: str) -> DataFrame | None:
     log = delivery_table(store, base, BATCH_LOG)
-    return store.table(BRONZE_LAYER, log).select(BATCH_COLUMN) if store.known(BRONZE_LAYER, log) else None
+    return store.table(BRONZE_LAYER, log).where(F.col("kind") == kind).select(BATCH_COLUMN) if store.known(BRONZE_LAYER, log) else None
 
 
 def append_deliveries(store: TableStore, lines: DataFrame, kind: str) -> None:
@@ -228,7 +263,7 @@ def append_deliveries(store: TableStore, lines: DataFrame, kind: str) -> None:
     """
     base = "crm_sales_details" if kind == "sales" else "crm_cust_info"
     parsed = delivery.parse_lines(lines).withColumn(BATCH_COLUMN, delivery.batch_of("file_name"))
-    loaded = _loaded_batches(store, base)
+    loaded = _loaded_batches(store, base, kind)
     if loaded is not None:
         parsed = parsed.join(broadcast_if_small(loaded), BATCH_COLUMN, "left_anti")
     parsed = parsed.where(F.col("kind") == kind).checkpoint(eager=True)
@@ -242,7 +277,7 @@ def append_deliveries(store: TableStore, lines: DataFrame, kind: str) -> None:
 
 def ensure_bronze(store: TableStore, raw: RawTables, tables: tuple[str, ...]) -> None:
     """Loads the named bronze tables when the store has none yet."""
-    missing = [t for t in tables if not store.restore(BRONZE_LAYER, t)]
+    missing = [t for t in tables if not restore(store, BRONZE_LAYER, t)]
     if missing:
         run = LoadRun(store)
         for name in missing:
@@ -262,7 +297,7 @@ def customer_delivery_upsert(store: TableStore, raw: RawTables, lines: DataFrame
     customer id: ids the delivery touches are chosen again from all their
     raw records, delivered ones included; other ids keep their row."""
     ensure_bronze(store, raw, ("crm_cust_info",))
-    if not store.restore(SILVER_LAYER, "silver_customers"):
+    if not restore(store, SILVER_LAYER, "silver_customers"):
         run = LoadRun(store)
         run.load(SILVER_LAYER, "silver_customers", lambda: silver.silver_customers(store.table(BRONZE_LAYER, "crm_cust_info"), run_load_ts(run.run_id)))
     append_deliveries(store, lines, "customers")
@@ -286,7 +321,7 @@ def publish_deliveries(store: TableStore, raw: RawTables, series: DataFrame, as_
     published before is not repeated, so a stopped series goes on where it ended.
     """
     published = {r["batch"] for r in store.publications(GOLD_LAYER).select("batch").collect()}
-    if None not in published or not all(store.restore(BRONZE_LAYER, t) for t in BRONZE_TABLES):
+    if None not in published or not all(restore(store, BRONZE_LAYER, t) for t in BRONZE_TABLES):
         run = LoadRun(store)
         bronze_load(run, raw)
         silver_load(run, as_of)

@@ -83,9 +83,10 @@ def silver_products(raw: DataFrame, load_ts: dt.datetime | Column) -> DataFrame:
     )
 
 
-def clean_sales_lines(raw: DataFrame) -> DataFrame:
+def clean_sales_lines(raw: DataFrame, *kept: str) -> DataFrame:
     """Parses the three dates and repairs amount and price; one projection,
-    no shuffle, every line kept. Quantity and price keep their own columns."""
+    no shuffle, every line kept, and so are the columns ``kept``. Quantity and
+    price keep their own columns."""
     return raw.select(
         "sls_ord_num",
         "sls_prd_key",
@@ -96,6 +97,7 @@ def clean_sales_lines(raw: DataFrame) -> DataFrame:
         SF.repaired_sales("sls_sales", "sls_quantity", "sls_price").alias("sls_sales"),
         "sls_quantity",
         SF.repaired_price("sls_sales", "sls_quantity", "sls_price").alias("sls_price"),
+        *kept,
     )
 
 

@@ -22,9 +22,9 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 LOG_SCHEMA = (
     "run_id string, layer string, table_name string, status string, rows_written bigint, "
@@ -85,11 +85,13 @@ class TableStore:
         if self.exists(layer, table):
             return True
         target, folder = self.name(layer, table), self.folder(layer, table)
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+        if not path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path):
+            return False
         try:
-            self.spark.read.parquet(folder)
+            self.spark.sql(f"CREATE TABLE {target} USING parquet LOCATION '{folder}'")
         except AnalysisException:
-            return False
-        self.spark.sql(f"CREATE TABLE {target} USING parquet LOCATION '{folder}'")
+            return False  # A partitioned table without rows leaves no schema behind.
         if any(c.isPartition for c in self.spark.catalog.listColumns(target)):
             self.spark.sql(f"MSCK REPAIR TABLE {target}")
         return True
@@ -211,19 +213,12 @@ class TableStore:
         row = [(run_id, layer, table, status, rows, max(0, int(seconds)), error, dt.datetime.now(dt.timezone.utc))]
         self.append_rows(self.spark.createDataFrame(row, LOG_SCHEMA), "audit", "load_log")
 
-    def restore(self, layer: str, table: str) -> bool:
-        """Whether ``table`` is published. Where this session's catalog has
-        forgotten it, its last loaded version is published again."""
-        if self.exists(layer, table):
-            return True
+    def last_version(self, layer: str, table: str) -> str | None:
+        """The version of ``table`` that was loaded last, if it can be read."""
         self.open_log()
         loaded = (F.col("layer") == layer) & (F.col("table_name") == table) & (F.col("status") == "succeeded")
         last = self.spark.table(self.log_table()).where(loaded).orderBy(F.desc("logged_at")).limit(1).collect()
-        if not last or not self.known(layer, f"{table}__v{last[0]['run_id']}"):
-            return False
-        deliveries = f"{table}_deliveries__v{last[0]['run_id']}"
-        self.publish(layer, table, last[0]["run_id"], [self.name(layer, deliveries)] if self.known(layer, deliveries) else [])
-        return True
+        return last[0]["run_id"] if last and self.known(layer, f"{table}__v{last[0]['run_id']}") else None
 
     def succeeded(self, run_id: str) -> set[tuple[str, str]]:
         """(layer, table) loads already done in a run, for resuming it."""

@@ -77,18 +77,3 @@ class RawTables:
 
     def by_name(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in BRONZE}
-
-
-def csv_ingest(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Bulk-reads a comma-separated extract with one header line, binding
-    fields by position to ``schema``. Padding is kept, empty fields are NULL,
-    and a value that does not fit its type fails the read."""
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("mode", "FAILFAST")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("enforceSchema", True)
-        .csv(path)
-    )

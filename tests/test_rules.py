@@ -9,7 +9,7 @@ from starlayer import functions as SF
 from starlayer.operators import cleanse, joins, keys
 from starlayer.plans import gold, silver
 from starlayer.schemas import BRONZE
-from starlayer.sources.raw import csv_ingest
+from starlayer.sources.extracts import read_csv_extract
 
 D = dt.date
 AS_OF = D(2025, 1, 1)
@@ -144,7 +144,7 @@ def test_csv_ingest_keeps_padding_and_binds_by_position(spark, scratch_dir):
     path = f"{scratch_dir}/PX_CAT.csv"
     with open(path, "w", newline="") as f:
         f.write("ID,CAT,SUBCAT,MAINTENANCE\r\nCA_TE,Camping, Tents ,Yes\r\nCA_XT,Camping,,No")
-    rows = csv_ingest(spark, path, BRONZE["erp_px_cat_g1v2"]).collect()
+    rows = read_csv_extract(spark, path, BRONZE["erp_px_cat_g1v2"]).collect()
     assert [tuple(r) for r in rows] == [("CA_TE", "Camping", " Tents ", "Yes"), ("CA_XT", "Camping", None, "No")]
 
 
