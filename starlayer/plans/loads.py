@@ -189,6 +189,7 @@ def gold_build(run: LoadRun, as_of: dt.date = DEFAULT_AS_OF, batch: str | None =
     published = store.publications(GOLD_LAYER).where(F.col("build_id") == build).collect()
     if published:
         rows = {t: published[0][c] for t, c in GOLD_ROWS.items()}
+        store.publish_build(GOLD_LAYER, list(GOLD_ROWS), build, list(rows.values()))
     else:
         wh = silver_warehouse(store, as_of, run_load_ts(run.run_id))
         rows = {}

@@ -172,7 +172,7 @@ class TableStore:
         build again changes nothing."""
         last = self.publications(layer).orderBy(F.desc("run_number")).limit(1).collect()
         for table in tables:
-            if not self.exists(layer, table):
+            if not self.exists(layer, table) and self.known(layer, f"{table}__builds"):
                 columns = ", ".join(f"`{c}`" for c in self.table(layer, f"{table}__builds").columns if c != BUILD_COLUMN)
                 current = f"SELECT {BUILD_COLUMN} FROM {self.name(layer, PUBLICATIONS)} ORDER BY run_number DESC LIMIT 1"
                 self.spark.sql(
