@@ -25,7 +25,7 @@ from tokenizers import Tokenizer, models
 from starlayer.llm.texts import text_function
 
 # Words remembered per process; beyond it the memory starts afresh, which costs time only.
-REMEMBERED = 600_000
+REMEMBERED = 200_000
 # str.split() cuts at these, the tokenizers' white space does not include them.
 _NOT_SPACE = "\x1c\x1d\x1e\x1f"
 # Letters and marks that need no normalisation but lower case.

@@ -42,8 +42,9 @@ CALIBRATION_ROWS = 20_000
 # Labels are sent to every task up to this many rows of 16 bytes, and joined by shuffle beyond.
 BROADCAST_ROWS = 2_000_000
 # Words whose evidence a task remembers; beyond it the memory starts afresh, which costs time only.
-REMEMBERED = 300_000
-LEARNT_TOGETHER = 1 << 17
+REMEMBERED = 150_000
+# New words looked up at a time.
+LEARNT_TOGETHER = 1 << 15
 FOLDS = 5
 
 _WORD = re.compile(r"\w+")
