@@ -13,8 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlayer.plans import deliveries, estimates, identity, loads, mining, quality, recommendations, reports, segments
+from starlayer.plans import accounts, countries, deliveries, discovery, drift, estimates, identity, loads, mining, quality, recommendations, reports, segments
 from starlayer.plans.warehouse import Warehouse
+from starlayer.schemas import BRONZE_TABLES
+from starlayer.session import checkpoint_dir
 from starlayer.sources import delivery
 from starlayer.sources.catalog import TableStore
 from starlayer.sources.raw import RawTables, read_table
@@ -476,3 +478,31 @@ LEARN_UNTIL = dt.date(2024, 7, 1)
 
 def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     return recommendations.recommend_products(open_warehouse(spark, source_dir).fact_sales, LEARN_UNTIL)
+
+
+def web_account_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    checkpoint_dir(spark)
+    return accounts.web_account_customers(read_table(spark, source_dir, "web_signups"), open_warehouse(spark, source_dir).customer_rows)
+
+
+# discovery and repair
+def column_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    tables = open_warehouse(spark, source_dir).silver_tables()
+    return discovery.column_references({name: df.drop("dwh_create_date") for name, df in tables.items()})
+
+
+def key_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    checkpoint_dir(spark)
+    raw = _raw(spark, source_dir)
+    return discovery.key_candidates({name: getattr(raw, name) for name in BRONZE_TABLES})
+
+
+def country_name_repairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    checkpoint_dir(spark)
+    branches = read_table(spark, source_dir, "branch_customers")
+    return countries.country_name_repairs(_raw(spark, source_dir).erp_loc_a101, read_table(spark, source_dir, "web_signups"), branches)
+
+
+def delivery_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    series = read_table(spark, source_dir, "delivery_series")
+    return drift.delivery_drift(_store(spark, source_dir), _raw(spark, source_dir).crm_sales_details, series)
