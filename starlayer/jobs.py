@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlayer.plans import accounts, countries, deliveries, discovery, drift, estimates, identity, loads, mining, quality, recommendations, reports, segments
+from starlayer.plans import accounts, countries, deliveries, discovery, drift, estimates, history, identity, loads, mining, quality, recommendations, reports, segments
 from starlayer.plans.warehouse import Warehouse
 from starlayer.schemas import BRONZE_TABLES
 from starlayer.session import checkpoint_dir
@@ -407,6 +407,12 @@ def stable_customer_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return deliveries.stable_customer_keys(_store(spark, source_dir), _raw(spark, source_dir).crm_cust_info, series)
 
 
+def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    checkpoint_dir(spark)
+    series = read_table(spark, source_dir, "delivery_series")
+    return history.customer_history(_store(spark, source_dir), _raw(spark, source_dir).crm_cust_info, series)
+
+
 def delivery_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
     series = read_table(spark, source_dir, "delivery_series")
     return deliveries.delivery_restatements(_raw(spark, source_dir).crm_sales_details, series)

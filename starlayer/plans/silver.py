@@ -35,8 +35,9 @@ def load_stamp(load_ts: dt.datetime | Column) -> Column:
     return ts.cast("timestamp").alias("dwh_create_date")
 
 
-def clean_customer_records(raw: DataFrame) -> DataFrame:
-    """Trims names and decodes marital status and gender, row by row."""
+def clean_customer_records(raw: DataFrame, *kept: str) -> DataFrame:
+    """Trims names and decodes marital status and gender, row by row; the columns
+    ``kept`` stay as they are."""
     return raw.select(
         "cust_id",
         "cst_key",
@@ -45,6 +46,7 @@ def clean_customer_records(raw: DataFrame) -> DataFrame:
         SF.decode_code("cst_marital_status", MARITAL_STATUS_CODES).alias("cst_marital_status"),
         SF.decode_code("cst_gndr", CRM_GENDER_CODES).alias("cst_gndr"),
         "cst_create_date",
+        *kept,
     )
 
 
