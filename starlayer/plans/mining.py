@@ -1,8 +1,7 @@
 """Basket analysis over the sales fact: product pairs and association rules.
 
-Both use Spark ML's parallel FP-growth, which mines frequent itemsets from
-conditional trees split by item, instead of expanding every order into all
-of its product pairs.
+Pairs are counted directly. Rules need itemsets of every size, which Spark ML's
+parallel FP-growth mines from conditional trees split by item.
 """
 
 from __future__ import annotations
@@ -14,6 +13,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starlayer.session import checkpoint_dir
+
 
 def order_baskets(fact: DataFrame) -> DataFrame:
     """Distinct non-NULL product keys of each order."""
@@ -24,37 +25,31 @@ def order_baskets(fact: DataFrame) -> DataFrame:
     )
 
 
-def _model(baskets: DataFrame, min_count: int, total: int, min_confidence: float = 0.0):
-    # Spark keeps itemsets seen at least ceil(minSupport * total) times; half
-    # a basket below the wanted count makes that ceiling exact.
-    support = (min_count - 0.5) / total if total else 1.0
-    return FPGrowth(itemsCol="items", minSupport=min(1.0, max(support, 0.0)), minConfidence=min_confidence).fit(baskets)
-
-
 def product_pairs_in_orders(fact: DataFrame, min_orders: int = 20) -> DataFrame:
     """Unordered product pairs bought together in at least ``min_orders``
-    orders, with each product's order count and the pair's lift."""
-    baskets = order_baskets(fact)
-    total = baskets.count()
-    if total == 0:
-        return fact.sparkSession.createDataFrame(
-            [], "product_a bigint, product_b bigint, orders bigint, orders_a bigint, orders_b bigint, lift double"
-        )
-    sets = _model(baskets, min_orders, total).freqItemsets
-    singles = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("_item"), F.col("freq").alias("_n"))
-    pairs = sets.where((F.size("items") == 2) & (F.col("freq") >= min_orders)).select(
-        F.array_min("items").alias("product_a"), F.array_max("items").alias("product_b"), F.col("freq").alias("orders")
+    orders, with each product's order count and the pair's lift.
+
+    Every order counts once for itself, for each of its products and for each pair
+    of them, and tasks add these up before the shuffle. What is left is at most one
+    row per pair of the catalogue, however many orders there are.
+    """
+    checkpoint_dir(fact.sparkSession)
+    # NULL stands for the order itself.
+    items = order_baskets(fact).select(F.concat(F.array(F.lit(None).cast("bigint")), "items").alias("items"))
+    pairs = items.select("items", F.posexplode("items").alias("at", "product_a")).select(
+        "product_a", F.explode(F.slice("items", F.col("at") + 1, F.size("items"))).alias("product_b")
     )
-    a = singles.select(F.col("_item").alias("_a"), F.col("_n").alias("orders_a"))
-    b = singles.select(F.col("_item").alias("_b"), F.col("_n").alias("orders_b"))
-    out = pairs.join(a, pairs["product_a"] == a["_a"]).join(b, pairs["product_b"] == b["_b"])
-    return out.select(
-        "product_a",
-        "product_b",
-        "orders",
-        "orders_a",
-        "orders_b",
-        (F.col("orders").cast("double") * total / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift"),
+    counts = pairs.where("product_a is null or product_a != product_b").groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders")).checkpoint()
+    alone = counts.where("product_a is null and product_b is not null")
+    a, b = (alone.select(F.col("product_b").alias(f"product_{x}"), F.col("orders").alias(f"orders_{x}")) for x in "ab")
+    total = counts.where("product_b is null").select(F.col("orders").alias("total"))
+    together = counts.where((F.col("orders") >= min_orders) & F.col("product_a").isNotNull())
+    lift = F.col("orders").cast("double") * F.col("total") / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return (
+        together.join(a, "product_a")
+        .join(b, "product_b")
+        .withColumn("total", total.scalar())
+        .select("product_a", "product_b", "orders", "orders_a", "orders_b", lift.alias("lift"))
     )
 
 
@@ -70,7 +65,10 @@ def product_association_rules(
             [], "antecedent array<bigint>, consequent bigint, support double, confidence double"
         )
     min_count = max(1, math.ceil(Fraction(str(min_support)) * total))
-    model = _model(baskets, min_count, total, min_confidence)
+    # Spark keeps itemsets seen at least ceil(minSupport * total) times; half
+    # a basket below the wanted count makes that ceiling exact.
+    support = min(1.0, (min_count - 0.5) / total)
+    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
     sets = model.freqItemsets.select(F.array_sort("items").alias("_set"), F.col("freq").alias("_freq"))
     rules = model.associationRules.select(
         F.array_sort("antecedent").alias("antecedent"),
