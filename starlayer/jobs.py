@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlayer.plans import accounts, countries, deliveries, discovery, drift, estimates, history, identity, loads, mining, quality, recommendations, reports, segments
+from starlayer.plans import accounts, countries, deliveries, discovery, drift, estimates, history, identity, loads, mining, quality, recommendations, reports, returning, segments
 from starlayer.plans.warehouse import Warehouse
 from starlayer.schemas import BRONZE_TABLES
 from starlayer.session import checkpoint_dir
@@ -486,6 +486,11 @@ def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     return recommendations.recommend_products(open_warehouse(spark, source_dir).fact_sales, LEARN_UNTIL)
 
 
+def customer_return_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = open_warehouse(spark, source_dir)
+    return returning.customer_return_scores(wh.silver_sales, wh.silver_customers, LEARN_UNTIL)
+
+
 def web_account_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     checkpoint_dir(spark)
     return accounts.web_account_customers(read_table(spark, source_dir, "web_signups"), open_warehouse(spark, source_dir).customer_rows)
