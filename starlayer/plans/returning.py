@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,4 +54,6 @@ def customer_return_scores(sales: DataFrame, customers: DataFrame, until: dt.dat
         return current.select("customer_id", F.lit(0.5).alias("probability"))
     stages = [VectorAssembler(inputCols=FEATURES, outputCol="features"), LogisticRegression(labelCol="returned", regParam=1e-3)]
     model = Pipeline(stages=stages).fit(learnt)
-    return model.transform(current).select("customer_id", vector_to_array("probability")[1].alias("probability"))
+    fitted = model.stages[-1]
+    margin = sum((F.col(name) * float(weight) for name, weight in zip(FEATURES, fitted.coefficients)), F.lit(float(fitted.intercept)))
+    return current.select("customer_id", (1 / (1 + F.exp(-margin))).alias("probability"))
