@@ -250,9 +250,10 @@ def load_audit_log(store: TableStore) -> DataFrame:
 
 
 # deliveries
-def _loaded_batches(store: TableStore, base: str, kind: str) -> DataFrame | None:
+def _loaded_batches(store: TableStore, base: str, kind: str) -> DataFrame:
     log = delivery_table(store, base, BATCH_LOG)
-    return store.table(BRONZE_LAYER, log).where(F.col("kind") == kind).select(BATCH_COLUMN) if store.known(BRONZE_LAYER, log) else None
+    store.open_appended(BRONZE_LAYER, log, f"{BATCH_COLUMN} string, kind string")
+    return store.table(BRONZE_LAYER, log).where(F.col("kind") == kind).select(BATCH_COLUMN)
 
 
 def append_deliveries(store: TableStore, lines: DataFrame, kind: str) -> None:
@@ -264,9 +265,7 @@ def append_deliveries(store: TableStore, lines: DataFrame, kind: str) -> None:
     """
     base = "crm_sales_details" if kind == "sales" else "crm_cust_info"
     parsed = delivery.parse_lines(lines).withColumn(BATCH_COLUMN, delivery.batch_of("file_name"))
-    loaded = _loaded_batches(store, base, kind)
-    if loaded is not None:
-        parsed = parsed.join(broadcast_if_small(loaded), BATCH_COLUMN, "left_anti")
+    parsed = parsed.join(broadcast_if_small(_loaded_batches(store, base, kind)), BATCH_COLUMN, "left_anti")
     parsed = parsed.where(F.col("kind") == kind).checkpoint(eager=True)
     rows = delivery.typed_rows(parsed, kind).withColumn(BATCH_COLUMN, delivery.batch_of("file_name"))
     store.write_batches(rows.select(*BRONZE[base].fieldNames(), BATCH_COLUMN), BRONZE_LAYER, delivery_table(store, base), BATCH_COLUMN)

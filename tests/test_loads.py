@@ -3,6 +3,7 @@ contents, gold switches as one build, a stopped refresh resumes, and
 delivered batches are appended exactly once."""
 
 import uuid
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -188,3 +189,18 @@ def test_extract_columns_bind_by_position(spark, scratch_dir):
     assert [tuple(r) for r in read_table(spark, scratch_dir, "erp_loc_a101").select("cid", "cntry").collect()] == [("AW1", "US")]
     with pytest.raises(ValueError):
         read_table(spark, f"{scratch_dir}/wide", "erp_loc_a101")
+
+
+def test_loads_leave_the_unfinished_files_of_other_runs(spark, store):
+    """Made-up files stand for what another run is writing at the same time."""
+    tables = [("audit", "load_log"), ("gold", "dim_products__builds")]
+    others = [Path(store.folder(*table).removeprefix("file:")) / "_temporary/0/part" for table in tables]
+    for other in others:
+        other.parent.mkdir(parents=True)
+        other.touch()
+    for i in range(2):
+        store.log(f"run{i}", "gold", "dim_products", "succeeded", 1, 0.0, None)
+        store.write_version(spark.range(3), "gold", "dim_products", f"build{i}", shared=True)
+    assert all(other.exists() for other in others)
+    assert set(store.succeeded("run0")) == set(store.succeeded("run1")) == {("gold", "dim_products")}
+    assert store.build("gold", "dim_products", "build0").count() == 3
