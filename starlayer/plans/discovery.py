@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,6 +17,12 @@ from starlayer.operators.profile import union_all
 CLASH_PERCENT = 1
 # Share of a child's rows that may lack their parent, in percent.
 ORPHAN_PERCENT = 10
+# Rows that a task compares at a time, as far as no single value has more.
+ROWS_TOGETHER = 250_000
+# A column with fewer values for each task deals rows out unevenly.
+VALUES_PER_TASK = 100
+# Column sets counted in one pass; all of a table with up to ten columns.
+SETS_TOGETHER = 512
 
 
 def _kind(dtype: T.DataType) -> str:
@@ -66,44 +74,91 @@ def column_references(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def clashes_by_grouping(rows: DataFrame, names: Sequence[str]) -> int:
+    """How many of ``rows`` agree with another on the columns ``names``."""
+    n = F.col("_rows")
+    return rows.groupBy(*names).agg(F.count(F.lit(1)).alias("_rows")).agg(F.sum(F.when(n > 1, n))).head()[0] or 0
+
+
+def count_clashes(codes: Sequence[np.ndarray], sets: Sequence[tuple[int, ...]]) -> Iterator[tuple[tuple[int, ...], int]]:
+    """Each set of columns with its number of clashing rows. ``codes`` holds a
+    number from 0 for every value of a column.
+
+    A set is counted over the rows that clash on its first columns only: others can't
+    clash on more.
+    """
+    size = len(codes[0])
+    path = [((), np.arange(size), np.zeros(size, np.int64))]
+    for columns in sorted(sets):
+        while path[-1][0] != columns[: len(path) - 1]:
+            path.pop()
+        for column in columns[len(path) - 1 :]:
+            before, rows, groups = path[-1]
+            code = codes[column]
+            _, groups, sizes = np.unique(groups * (code.max(initial=0) + 1) + code[rows], return_inverse=True, return_counts=True)
+            clashing = sizes[groups] > 1
+            path.append(((*before, column), rows[clashing], groups[clashing]))
+        yield columns, len(path[-1][1])
+
+
+def clashes_within_parts(parts: DataFrame, columns: Sequence[str], sets: Sequence[tuple[int, ...]]) -> dict[tuple[int, ...], int]:
+    """The clashing rows of each of ``sets``, given as places in ``columns``. Rows
+    that agree on such a set must lie in one partition of ``parts``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if some := [b for b in batches if b.num_rows]:
+            values = pa.Table.from_batches(some)
+            codes = [values[c].combine_chunks().dictionary_encode("encode").indices.to_numpy().astype(np.int64) for c in columns]
+            found = dict(count_clashes(codes, sets))
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(sets)), pa.int32()), pa.array([found[s] for s in sets], pa.int64())], names=["number", "clashing"])
+
+    counted = parts.mapInArrow(count, "number int, clashing long").groupBy("number").agg(F.sum("clashing")).collect()
+    return dict.fromkeys(sets, 0) | {sets[number]: clashing for number, clashing in counted}
+
+
 def table_keys(df: DataFrame) -> tuple[list[tuple[list[str], int]], int]:
     """The smallest column sets that identify a row of ``df``, each with its
     clashing rows, and the number of different rows.
 
-    Sets are tried by size, all sets of a size in one pass. A set that contains a
-    key is not tried. Nor is one that cannot have enough different values: it has
-    at most the product of those of its parts.
+    Rows are dealt out by the column with the most values. Rows that agree on any set
+    with this column then lie together, so all these sets are counted in place. The
+    sets without it follow in the same way by the next column. Before rows are dealt
+    out by a column with few values, it is asked whether all columns that are left
+    identify a row together; if not, none of their sets does. A set that contains a key
+    is not tried.
     """
-    columns = df.columns
-    rows = df.distinct().checkpoint()
+    spread = df.agg(*[F.approx_count_distinct(c).alias(c) for c in df.columns]).head().asDict()
+    columns = sorted(df.columns, key=lambda c: -spread[c])
+    tasks = max(1, -(-df.count() // ROWS_TOGETHER))
+    # Equal rows lie together already, so that distinct() leaves them where they are.
+    rows = df.repartition(tasks, columns[0]).distinct().checkpoint()
     total = rows.count()
-    keys: list[tuple[tuple[str, ...], int]] = []
-    values: dict[tuple[str, ...], int] = {}
-    for size in range(1, len(columns) + 1):
-        tried = []
-        for names in combinations(columns, size):
-            if any(set(key) <= set(names) for key, _ in keys):
-                continue
-            if size > 1:
-                values[names] = min(values[names[:i] + names[i + 1 :]] * values[names[i],] for i in range(size))
-                # Each row that does not clash has values of its own.
-                if values[names] * 100 < total * (100 - CLASH_PERCENT):
-                    continue
-            tried.append(names)
-        if not tried:
-            continue
-        number = sum((F.grouping(c).cast("long") * (1 << i) for i, c in enumerate(columns) if any(c in names for names in tried)), F.lit(0))
-        used = [c for c in columns if any(c in names for names in tried)]
-        groups = rows.groupingSets([[F.col(c) for c in names] for names in tried], *used).agg(F.count(F.lit(1)).alias("n"), number.alias("set"))
-        found = groups.groupBy("set").agg(F.count(F.lit(1)).alias("values"), F.sum(F.when(F.col("n") > 1, F.col("n")).otherwise(0)).alias("clashing"))
-        counted = {r["set"]: r for r in found.collect()}
-        for names in tried:
-            left_out = sum(1 << i for i, c in enumerate(columns) if c in used and c not in names)
-            row = counted.get(left_out)
-            values[names], clashing = (row["values"], row["clashing"]) if row else (0, 0)
+    keys: dict[tuple[int, ...], int] = {}
+
+    def try_sets(parts: DataFrame, sets: Sequence[tuple[int, ...]]) -> None:
+        for names, clashing in clashes_within_parts(parts, columns, sets).items():
             if clashing * 100 <= total * CLASH_PERCENT:
-                keys.append((names, clashing))
-    return [(list(names), clashing) for names, clashing in keys], total
+                keys[names] = clashing
+
+    def untried(first: int, size: int) -> list[tuple[int, ...]]:
+        sets = ((first, *others) for others in combinations(range(first + 1, len(columns)), size))
+        return [names for names in sets if not any(set(key) <= set(names) for key in keys)]
+
+    for first in range(len(columns)):
+        uneven = spread[columns[first]] < VALUES_PER_TASK * tasks
+        if first and uneven and clashes_by_grouping(rows, columns[first:]) * 100 > total * CLASH_PERCENT:
+            break
+        parts = rows.repartition(tasks, columns[first]) if first else rows
+        sets: list[tuple[int, ...]] = []
+        for size in range(len(columns) - first):
+            if sets and len(sets) + len(untried(first, size)) > SETS_TOGETHER:
+                try_sets(parts, sets)
+                sets = []
+            sets += untried(first, size)
+        if sets:
+            try_sets(parts, sets)
+    smallest = {names: n for names, n in keys.items() if not any(set(key) < set(names) for key in keys)}
+    return [([c for c in df.columns if columns.index(c) in names], clashing) for names, clashing in smallest.items()], total
 
 
 def key_candidates(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -66,6 +66,21 @@ def test_keys_equal_those_found_by_trying_every_set(spark):
     assert [(r.key_columns, r.clashing_rows, r.different_rows) for r in empty] == [(["a"], 0, 0), (["b"], 0, 0)]
 
 
+def test_key_search_writes_little_however_many_sets_it_tries(spark):
+    """No set of under seven columns identifies these rows."""
+    rng = np.random.default_rng(8)
+    rows = spark.createDataFrame(rng.integers(0, 5, (60_000, 9)).tolist(), ", ".join(f"c{i} long" for i in range(9))).checkpoint()
+    blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def files():
+        return {f.getPath(): f.length() for f in spark.sparkContext._jvm.scala.jdk.javaapi.CollectionConverters.asJava(blocks.getAllFiles())}
+
+    before = files()
+    _, total = discovery.table_keys(rows)
+    written = sum(size for path, size in files().items() if path not in before)
+    assert written < 9 * 8 * total * 2
+
+
 def test_references_equal_those_found_pair_by_pair(spark):
     parents = [(i, f"k{i}", dt.date(2024, 1, 1 + i)) for i in range(20)] + [(None, None, None)]
     children = [(i % 21, f"k{i % 18}", str(i % 20), None) for i in range(210)] + [(None, "K1", None, None)]
