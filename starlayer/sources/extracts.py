@@ -20,9 +20,13 @@ RANGE = ["file", "start"]
 
 def csv_records(spark: SparkSession, path: str) -> DataFrame:
     """``(file, record)``: the text of every record below the header line of the
-    file or of each file in the folder ``path``, line breaks included."""
+    file or of each file in the folder ``path``, line breaks included.
+
+    In a range without quotes that starts outside quotes, every line is a record and
+    stays where it was read. Only the lines of other ranges are put together.
+    """
     checkpoint_dir(spark)
-    lines = (
+    read = (
         spark.read.option("lineSep", "\n")
         .text(path)
         .select(
@@ -32,14 +36,17 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
             F.monotonically_increasing_id().alias("line"),
             (F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))).alias("quotes"),
         )
-        .checkpoint()
     )
     before = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    quotes = lines.groupBy(*RANGE).agg(F.sum("quotes").alias("sum"))
+    quotes = read.groupBy(*RANGE).agg(F.sum("quotes").alias("sum"), F.min("line").alias("first")).checkpoint()
     unclosed = quotes.groupBy("file").agg(F.sum("sum").alias("sum")).where("sum % 2 = 1").select("file").limit(1).collect()
     if unclosed:
         raise ValueError(f"a quote is never closed in {unclosed[0]['file']}")
-    carried = quotes.select(*RANGE, F.coalesce(F.sum("sum").over(before), F.lit(0)).alias("carried"))
+    ranges = quotes.select("*", F.coalesce(F.sum("sum").over(before), F.lit(0)).alias("carried"))
+    is_plain = (F.col("sum") == 0) & (F.col("carried") % 2 == 0)
+    plain = read.join(F.broadcast(ranges.where(is_plain)), RANGE).where((F.col("start") > 0) | (F.col("line") > F.col("first")))
+    carried = ranges.where(~is_plain).select(*RANGE, "carried")
+    lines = read.join(F.broadcast(carried.select(*RANGE)), RANGE, "left_semi").checkpoint()
 
     in_range = Window.partitionBy(*RANGE).orderBy("line")
     earlier = in_range.rowsBetween(Window.unboundedPreceding, -1)
@@ -59,8 +66,9 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
         .agg(F.array_sort(F.collect_list(F.struct("start", "line", "value"))).alias("lines"), F.max("header").alias("header"))
         .select("file", F.array_join("lines.value", "\n").alias("record"), "header")
     )
-    records = placed.where(alone).select("file", F.col("value").alias("record"), "header").unionByName(spanning)
-    return records.where(~F.col("header")).select("file", F.regexp_replace("record", r"\r\z", "").alias("record"))
+    quoted = placed.where(alone).select("file", F.col("value").alias("record"), "header").unionByName(spanning).where(~F.col("header"))
+    records = plain.select("file", F.col("value").alias("record")).unionByName(quoted.select("file", "record"))
+    return records.select("file", F.regexp_replace("record", r"\r\z", "").alias("record"))
 
 
 def read_csv_extract(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

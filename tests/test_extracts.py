@@ -4,11 +4,13 @@ in many ranges. The files are made up for the tests."""
 import csv
 import random
 import uuid
+from pathlib import Path
 
 import pytest
 
 from starlayer.plans import loads
 from starlayer.schemas import BRONZE
+from starlayer.session import checkpoint_dir
 from starlayer.sources.catalog import TableStore
 from starlayer.sources.extracts import read_csv_extract
 
@@ -35,6 +37,19 @@ def test_records_survive_any_file_range(spark, scratch_dir):
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
 
 
+def test_lines_without_quotes_stay_where_they_are_read(spark, scratch_dir):
+    write(f"{scratch_dir}/x.csv", [[str(i), "a", "b", "c"] for i in range(50_000)])
+    folder = Path(checkpoint_dir(spark).removeprefix("file:"))
+
+    def stored():
+        return sum(f.stat().st_size for f in folder.rglob("part-*"))
+
+    before = stored()
+    rows = read_csv_extract(spark, f"{scratch_dir}/x.csv", SCHEMA)
+    assert [int(r.id) for r in rows.select("id").collect()] == list(range(50_000))
+    assert stored() - before < 50_000
+
+
 @pytest.mark.parametrize("line", ["a,b,c", "a,b,c,d,e", 'a,b"c"d,c,d', 'a,"b,c,d', ""])
 def test_damaged_records_fail_the_read(spark, scratch_dir, line):
     with open(f"{scratch_dir}/x.csv", "w", newline="") as file:
