@@ -14,7 +14,6 @@ import re
 import struct
 import unicodedata
 from collections.abc import Callable
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
-from starlayer.llm.texts import text_function
+from starlayer.llm.texts import kept, text_function
 
 # Words remembered per process; beyond it the memory starts afresh, which costs time only.
 REMEMBERED = 200_000
@@ -125,10 +124,9 @@ class FragmentEncoder:
         return " ".join(map(self.names.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-@lru_cache(maxsize=1)
 def encoder_for(definition: str) -> FragmentEncoder:
     """The process's encoder. Later tasks go on with the words it has learnt."""
-    return FragmentEncoder(definition)
+    return kept(FragmentEncoder, definition)
 
 
 def encoder_factory(spark: SparkSession, tokenizer_file: str) -> Callable[[], FragmentEncoder]:

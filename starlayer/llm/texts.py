@@ -1,7 +1,8 @@
 """Helpers shared by the text operators: table reading, per-text Arrow
 functions and a total order over documents without a single-task sort."""
 
-from collections.abc import Callable, Iterator, Sequence
+import gc
+from collections.abc import Callable, Hashable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+_kept: dict[tuple, object] = {}
+
+
+def kept[T](make: Callable[..., T], *given: Hashable) -> T:
+    """``make(*given)``, kept by the worker process for its later tasks. It keeps one
+    such object only: the former one is released before another is made, since a worker
+    may go on to quite different work."""
+    key = (make, *given)
+    if key not in _kept:
+        _kept.clear()
+        gc.collect()
+        _kept[key] = make(*given)
+    return _kept[key]
+
+
 def batch_function(prepare: Callable[[], Callable[[pa.Array], Sequence]], fields: str) -> Callable[[Column], Column]:
     """A column function from a text to a struct of ``fields`` (a DDL string).
 

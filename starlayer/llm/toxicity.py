@@ -13,7 +13,6 @@ read it slice by slice to look up the words they meet.
 """
 
 import re
-from functools import lru_cache
 from itertools import islice
 
 import numpy as np
@@ -23,7 +22,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlayer.llm.texts import batch_function, text_function
+from starlayer.llm.texts import batch_function, kept, text_function
 from starlayer.session import checkpoint_dir, scratch_path
 
 ORDER = 6
@@ -148,10 +147,8 @@ def write_model(table: DataFrame, folder: str) -> int:
     return slices
 
 
-@lru_cache(maxsize=1)
 def read_slice(folder: str, number: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted keys of a slice and their evidence. Only the last slice read is
-    remembered, so a model of a single slice is read once."""
+    """Sorted keys of a slice and their evidence."""
     store, root = fs.FileSystem.from_uri(f"{folder}/slice={number}")
     if store.get_file_info(root).type == fs.FileType.NotFound:
         return np.zeros(1, np.int64), np.zeros(1, np.float32)
@@ -185,7 +182,8 @@ class WordEvidence:
         starts = np.cumsum(sizes) - sizes
         keys, inverse = np.unique(run_keys(_letters("".join(START * (ORDER - 1) + w + END for w in words))), return_inverse=True)
         value = np.zeros(len(keys))
-        for known, evidence in (read_slice(self.folder, i) for i in range(self.slices)):
+        # The last slice read is kept, so a model of a single slice is read once.
+        for known, evidence in (kept(read_slice, self.folder, i) for i in range(self.slices)):
             at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
             value += np.where(known[at] == keys, evidence[at], 0)
         # The runs that reach into the next word's start are left out.

@@ -3,12 +3,13 @@
 import hashlib
 import os
 import random
+import weakref
 import zlib
 
 import pytest
 from tokenizers import Tokenizer
 
-from starlayer.llm import bpe, chat, contamination, licences, phrases, pseudonyms, records, sharding, simhash, toxicity
+from starlayer.llm import bpe, chat, contamination, licences, phrases, pseudonyms, records, sharding, simhash, texts, toxicity
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -44,6 +45,17 @@ def test_encoding_equals_the_tokenizer(text):
     assert encoder.decode(got) == expected.decode(ids, skip_special_tokens=False)
 
 
+def test_a_worker_keeps_one_large_object_and_releases_it_first():
+    class Large:
+        def __init__(self, number):
+            self.alone, self.itself = all(other() is None for other in made), self
+            made.append(weakref.ref(self))
+
+    made = []
+    alone = [texts.kept(Large, number).alone for number in (1, 1, 2, 1)]
+    assert all(alone) and len(made) == 3
+
+
 def test_covering_tables_meet_every_near_pair():
     masks = simhash.covering_masks(3)
     draw = random.Random(5)
