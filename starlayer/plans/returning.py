@@ -10,6 +10,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starlayer.operators.keys import deal_out
 from starlayer.session import checkpoint_dir
 
 HALF_YEAR = 6
@@ -21,10 +22,11 @@ FEATURES = ["log_orders", "log_recent_orders", "log_days_since_last", "log_days_
 def order_behaviour(sales: DataFrame, customers: DataFrame, until: dt.date) -> DataFrame:
     """One row per customer and half-year start up to ``until``: the orders before it,
     and whether the customer ordered within the half-year. All starts are counted in
-    one pass over the customers' different orders."""
+    one pass over the customers' different orders, dealt out by customer so that a
+    task's share doesn't grow with the sales."""
     lines = sales.where("sls_order_dt is not null").where(F.col("sls_order_dt") < F.add_months(F.lit(until), HALF_YEAR))
-    orders = lines.select(F.col("sls_cust_id").alias("customer_id"), "sls_ord_num", F.col("sls_order_dt").alias("day")).distinct()
-    known = orders.join(customers.select(F.col("cust_id").alias("customer_id")), "customer_id", "left_semi")
+    orders = lines.select(F.col("sls_cust_id").alias("customer_id"), "sls_ord_num", F.col("sls_order_dt").alias("day"))
+    known = deal_out(orders, sales.count(), "customer_id").distinct().join(customers.select(F.col("cust_id").alias("customer_id")), "customer_id", "left_semi")
     starts = F.array(*[F.add_months(F.lit(until), -HALF_YEAR * i) for i in range(LEARNT_HALVES + 1)])
     before, day = F.col("day") < F.col("start"), F.col("day")
     recent = before & (day >= F.add_months("start", -HALF_YEAR))

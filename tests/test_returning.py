@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starlayer import jobs
-from starlayer.plans.returning import customer_return_scores
+from starlayer.operators import keys
+from starlayer.plans.returning import customer_return_scores, order_behaviour
 from tests.conftest import data_root
 
 
@@ -38,3 +39,11 @@ def test_repeated_and_later_lines_change_nothing(spark):
     once, again = (dict(map(tuple, customer_return_scores(s, customers, jobs.LEARN_UNTIL).collect())) for s in (sales, sales.unionAll(sales).unionAll(later)))
     assert set(once) == set(range(1, 9)) and once == pytest.approx(again)
     assert customer_return_scores(sales.limit(0), customers, jobs.LEARN_UNTIL).collect() == []
+
+
+def test_orders_are_dealt_out_in_bounded_shares(spark, monkeypatch):
+    monkeypatch.setattr(keys, "TASK_ROWS", 50, raising=False)
+    sales = spark.range(2_000).selectExpr("id % 400 as sls_cust_id", "concat('SO', id) as sls_ord_num", "date'2023-05-01' as sls_order_dt")
+    behaviour = order_behaviour(sales, spark.range(400).toDF("cust_id"), jobs.LEARN_UNTIL)
+    assert behaviour.select(F.spark_partition_id()).distinct().count() > 30
+    assert behaviour.groupBy("start").count().where("count = 400").count() == 3
