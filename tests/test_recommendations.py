@@ -1,9 +1,10 @@
 """Recommendations against the plain rule of the products with most buyers."""
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from starlayer import jobs
-from starlayer.plans.recommendations import recommend_products
+from starlayer.plans.recommendations import _best, recommend_products
 from tests.conftest import data_root
 
 
@@ -32,3 +33,9 @@ def test_repeated_lines_change_nothing(spark):
     assert once == sorted(map(tuple, recommend_products(fact.unionByName(fact), jobs.LEARN_UNTIL).collect()))
     assert {(r[0], r[2]) for r in once} == {(1, 3), (2, 2), (3, 1), (3, 3)}
     assert recommend_products(fact.limit(0), jobs.LEARN_UNTIL).collect() == []
+
+
+def test_best_products_with_equal_scores():
+    score = np.array([[0.5, 0.2, 0.5, 0.2, -1, 0.2], [-1, -1, -1, 0.1, -1, -1]], np.float32)
+    rows, ranks, columns = _best(score, 3)
+    assert list(zip(rows, ranks, columns)) == [(0, 0, 0), (0, 1, 2), (0, 2, 1), (1, 0, 3)]
