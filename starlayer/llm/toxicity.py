@@ -73,7 +73,8 @@ def word_counts(labelled: DataFrame) -> DataFrame:
         (F.col("toxic") > 0).cast("long").alias("bad"),
     )
     return (
-        words.select(F.explode("words").alias("word"), "bad")
+        # For a plain explode Spark would look for texts without words first, and so read every text twice.
+        words.select(F.explode_outer("words").alias("word"), "bad")
         .where("word != ''")
         .groupBy("word")
         .agg(F.sum(1 - F.col("bad")).alias("ordinary"), F.sum("bad").alias("toxic"))

@@ -231,3 +231,10 @@ def test_odd_and_empty_tables(spark, odd):
         assert len(toxicity.score_toxicity(docs, labels).collect()) == n
         assert len(simhash.near_duplicates(docs).collect()) == n
         assert contamination.find_contamination(docs, items).collect() == []
+
+
+def test_words_of_a_text_are_found_once(spark):
+    labelled = spark.createDataFrame([(1, "some words and some more", 1), (2, None, 0), (3, "  ", 0), (4, "more", 0)], "doc_id long, text string, toxic int")
+    counts = toxicity.word_counts(labelled)
+    assert counts._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert {tuple(r) for r in counts.collect()} == {("some", 0, 1), ("words", 0, 1), ("and", 0, 1), ("more", 1, 1)}
