@@ -96,10 +96,10 @@ def recommend_products(fact: DataFrame, until: dt.date, size: int = 10) -> DataF
             for total, bought in zip(score, sets):
                 for product in bought:
                     total += shared.value[product]
-                total /= len(bought)
                 total[bought] = -1
             rows, ranks, found = _best(score, size)
-            columns = [customers[rows], (ranks + 1).astype(np.int32), products[found], score[rows, found].astype(float)]
+            mean = score[rows, found].astype(float) / np.array([len(bought) for bought in sets])[rows]
+            columns = [customers[rows], (ranks + 1).astype(np.int32), products[found], mean]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["customer_key", "rank", "product_key", "score"])
 
     return sets.mapInArrow(recommend, "customer_key long, rank int, product_key long, score double")
